@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import metrics
+from shoplens.operators import funnels, insights, journeys, metrics, recommend
 from shoplens.plans.settings import EVENT_COUNT_SINCE, MOMENTUM_AS_OF, REPORT_AS_OF
 from shoplens.session import apply_defaults
 from shoplens.sources.tables import read_table
@@ -49,3 +49,79 @@ def recent_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.session_funnel(events(spark, data_dir), REPORT_AS_OF)
+
+
+# Funnels and journeys -----------------------------------------------------------------
+
+def window_funnel_levels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.window_funnel_levels(events(spark, data_dir), REPORT_AS_OF)
+
+
+def window_funnel_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnels.window_funnel_report(funnels.window_funnel_levels(events(spark, data_dir), REPORT_AS_OF))
+
+
+def _journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.session_journeys(events(spark, data_dir), REPORT_AS_OF)
+
+
+def session_journeys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _journeys(spark, data_dir)
+
+
+def top_journeys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.top_journeys(_journeys(spark, data_dir))
+
+
+def top_journey_shapes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.top_journey_shapes(_journeys(spark, data_dir))
+
+
+def common_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.common_paths(journeys.top_journeys(_journeys(spark, data_dir)))
+
+
+def journey_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.journey_summary(journeys.top_journeys(_journeys(spark, data_dir)))
+
+
+# Insights -----------------------------------------------------------------------------
+
+def period_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.period_comparison(events(spark, data_dir), REPORT_AS_OF)
+
+
+def insight_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.insight_alerts(events(spark, data_dir), REPORT_AS_OF)
+
+
+def adjacent_view_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.adjacent_view_pairs(events(spark, data_dir), REPORT_AS_OF)
+
+
+def daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.daily_sales(events(spark, data_dir), REPORT_AS_OF)
+
+
+def revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.revenue_forecast(insights.daily_sales(events(spark, data_dir), REPORT_AS_OF))
+
+
+# Personalization ----------------------------------------------------------------------
+
+def user_category_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.user_category_profile(events(spark, data_dir))
+
+
+def popular_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.popular_products(events(spark, data_dir), REPORT_AS_OF)
+
+
+def personalized_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.personalized_recommendations(
+        events(spark, data_dir), read_table(spark, data_dir, "users"), REPORT_AS_OF
+    )
+
+
+def product_affinities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.product_affinities(events(spark, data_dir), REPORT_AS_OF)

@@ -20,19 +20,27 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
+    import datetime as dt
+
+    from pyspark.sql import Row
+
     if v is None:
         return None
+    if isinstance(v, Row):
+        return tuple(_norm_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return [_norm_value(x) for x in v]
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
-        import datetime as dt
-
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (list, dict, str)):
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()
         except Exception:
@@ -51,6 +59,8 @@ def _key(row):
 def _close(a, b, rel=1e-6) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-6)
@@ -81,7 +91,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     for i, (a, e) in enumerate(zip(actual, expected)):
         assert len(a) == len(e), f"row {i}: width {len(a)} != {len(e)}"
         for j, (x, y) in enumerate(zip(a, e)):
-            assert _close(x, y), f"row {i} col {j}: {x!r} != {y!r}\nactual={a}\nexpected={e}"
+            assert _close(x, y), f"row {i} col {j}: {str(x)[:300]} != {str(y)[:300]}"
 
 
 def _round_key(row):
