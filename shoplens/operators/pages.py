@@ -1,0 +1,77 @@
+"""Image manifests of stored HTML pages, for prefetching.
+
+HTML has no Spark-native parser, so each page goes through the standard
+library's ``html.parser`` inside an Arrow-batched pandas UDF; Spark
+partitions the pages and explodes the per-page lists.
+"""
+
+from __future__ import annotations
+
+from html.parser import HTMLParser
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
+
+IMAGE = T.StructType([
+    T.StructField("position", T.IntegerType()), T.StructField("src", T.StringType()),
+    T.StructField("srcset", T.StringType()), T.StructField("sizes", T.StringType()),
+    T.StructField("alt", T.StringType()), T.StructField("loading", T.StringType()),
+])
+VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+
+
+class _MainImages(HTMLParser):
+    """Collects ``img`` tags with a non-empty ``src`` inside ``<main>``."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.depth = 0
+        self.images: list[dict] = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "main":
+            self.depth += 1
+        elif tag == "img" and self.depth > 0:
+            a = {k.lower(): v for k, v in attrs}
+            src = a.get("src")
+            if src:
+                self.images.append({
+                    "position": len(self.images), "src": src, "srcset": a.get("srcset"),
+                    "sizes": a.get("sizes"), "alt": a.get("alt"), "loading": a.get("loading"),
+                })
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag == "main":
+            self.depth -= 1
+
+    def handle_endtag(self, tag):
+        if tag == "main" and self.depth > 0:
+            self.depth -= 1
+
+
+def main_images(html: str | None) -> list[dict]:
+    if not html:
+        return []
+    parser = _MainImages()
+    try:
+        parser.feed(html)
+        parser.close()
+    except Exception:
+        pass
+    return parser.images
+
+
+@pandas_udf(T.ArrayType(IMAGE))
+def _images(html: pd.Series) -> pd.Series:
+    return html.map(main_images)
+
+
+def page_image_manifest(pages: DataFrame) -> DataFrame:
+    """One row per image inside a page's ``<main>`` with a non-empty ``src``: its responsive attributes."""
+    return pages.select("page_id", "url", F.explode(_images("html")).alias("_img")).select(
+        "page_id", "url", "_img.position", "_img.src", "_img.srcset", "_img.sizes", "_img.alt", "_img.loading"
+    )
