@@ -125,3 +125,39 @@ def personalized_recommendations_job(spark: SparkSession, data_dir: str) -> Data
 
 def product_affinities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.product_affinities(events(spark, data_dir), REPORT_AS_OF)
+
+
+# The six dashboard reports together -----------------------------------------------------
+
+def dashboard_reports(ev: DataFrame, as_of, momentum_as_of=None, days: float = 7) -> dict[str, DataFrame]:
+    """The dashboard's six reports over one snapshot of the log.
+
+    The lookback slice is read once and cached, so the six reports (and the
+    insights' two inner queries) scan it from memory instead of re-reading the log.
+    """
+    from shoplens.functions.common import in_window
+
+    snapshot = ev.where(in_window("event_time", as_of, days=days)).cache()
+    return {
+        "overview": metrics.overview_stats(snapshot, as_of, days),
+        "time_series": metrics.time_series(snapshot, as_of, days),
+        "top_products": metrics.top_products(snapshot, as_of, days=days),
+        "funnel": metrics.session_funnel(snapshot, as_of, days),
+        "insights": insights.insight_alerts(snapshot, as_of, days),
+        "momentum": metrics.product_momentum(snapshot, momentum_as_of or as_of),
+    }
+
+
+def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six reports as one table: ``report``, ``position`` within it and the row as JSON."""
+    from functools import reduce
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    parts = []
+    for name, df in dashboard_reports(events(spark, data_dir), REPORT_AS_OF, MOMENTUM_AS_OF).items():
+        row = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+        parts.append(df.select(F.lit(name).alias("report"), row.alias("row")).withColumn(
+            "position", F.row_number().over(Window.orderBy("row")).cast("int")))
+    return reduce(DataFrame.unionByName, parts).select("report", "position", "row")

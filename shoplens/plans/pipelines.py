@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.functions.numbering import number_rows
@@ -20,6 +21,16 @@ from shoplens.sources import event_log
 from shoplens.sources.tables import read_table
 
 RELAY_BATCH = "relay_batch"
+# Layout of the relay's event folder: the outbox id, the event, its relay batch and month partition.
+RELAY_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType())] + list(schemas.EVENTS.fields)
+    + [T.StructField(RELAY_BATCH, T.LongType()), T.StructField(event_log.MONTH, T.IntegerType())]
+)
+
+
+def read_relayed(spark: SparkSession, relay_path: str) -> DataFrame:
+    """Events written by the relay, with their outbox ids."""
+    return spark.read.schema(RELAY_SCHEMA).parquet(relay_path)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,7 +70,7 @@ def enrich_batch_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Outbox relay --------------------------------------------------------------------------
 
-def relay_outbox(outbox_rows: DataFrame, relay_path: str, snapshot_path: str, run_time, batch_size: int = 500) -> None:
+def relay_outbox(outbox_rows: DataFrame, relay_path: str, snapshot_path: str | None, run_time, batch_size: int = 500) -> None:
     """Relay every unsent outbox row to the relay's event folder, then write the next outbox snapshot.
 
     The relay folder stores each event with its outbox ``id``: it is both the
@@ -67,11 +78,12 @@ def relay_outbox(outbox_rows: DataFrame, relay_path: str, snapshot_path: str, ru
     after a crash between the two writes) skips ids already relayed, so each
     event is written once. Rows are numbered oldest first by (created_at, id)
     and tagged with their batch of ``batch_size``, in one distributed pass.
+    ``snapshot_path=None`` skips the snapshot (a stream records acknowledgements instead).
     """
     spark = outbox_rows.sparkSession
     pending = outbox_rows.where(F.col("sent") == F.lit(False))
     if _exists(spark, relay_path):
-        done = spark.read.parquet(relay_path).select("id")
+        done = read_relayed(spark, relay_path).select("id")
         pending = pending.join(done, "id", "left_anti")
     numbered = number_rows(pending, [F.asc_nulls_last("created_at"), F.asc("id")], "_rn")
     relayed = outbox.outbox_to_events(numbered, run_time).join(numbered.select("id", "_rn"), "id").select(
@@ -80,14 +92,16 @@ def relay_outbox(outbox_rows: DataFrame, relay_path: str, snapshot_path: str, ru
         event_log.month_of("event_time").alias(event_log.MONTH),
     )
     relayed.write.mode("append").partitionBy(event_log.MONTH).parquet(relay_path)
-    acked = spark.read.parquet(relay_path).select("id")
+    if snapshot_path is None:
+        return
+    acked = read_relayed(spark, relay_path).select("id")
     outbox.outbox_mark_sent(outbox_rows, acked, run_time).write.mode("errorifexists").parquet(snapshot_path)
 
 
 def relay_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "relay")
     relay_outbox(_read(spark, data_dir, "outbox_events"), f"{work}/relay", f"{work}/outbox_1", RELAY_RUN_TIME)
-    return spark.read.parquet(f"{work}/relay").select(*schemas.EVENT_COLUMNS)
+    return read_relayed(spark, f"{work}/relay").select(*schemas.EVENT_COLUMNS)
 
 
 def outbox_pending_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +205,7 @@ def checkout_to_daily_sales(
         ).write.parquet(outbox_path)
     queued = spark.read.schema(schemas.OUTBOX).parquet(outbox_path)
     relay_outbox(queued, f"{work}/relay", f"{work}/outbox_sent_{os.urandom(4).hex()}", run_time)
-    relayed = spark.read.parquet(f"{work}/relay").select(*schemas.EVENT_COLUMNS)
+    relayed = read_relayed(spark, f"{work}/relay").select(*schemas.EVENT_COLUMNS)
     return insights.daily_sales(ev.select(*schemas.EVENT_COLUMNS).unionByName(relayed), as_of)
 
 

@@ -89,12 +89,12 @@ def test_relay_is_idempotent_after_restart(spark, sf001):
     rows = read_table(spark, sf001, "outbox_events")
     work = new_work_dir(spark, "relay-test")
     pipelines.relay_outbox(rows, f"{work}/relay", f"{work}/s1", RELAY_RUN_TIME)
-    first = spark.read.parquet(f"{work}/relay").count()
+    first = pipelines.read_relayed(spark, f"{work}/relay").count()
     pipelines.relay_outbox(rows, f"{work}/relay", f"{work}/s2", RELAY_RUN_TIME)
-    assert spark.read.parquet(f"{work}/relay").count() == first == rows.where("sent = false").count()
+    assert pipelines.read_relayed(spark, f"{work}/relay").count() == first == rows.where("sent = false").count()
     snap = spark.read.parquet(f"{work}/s2")
     assert snap.where("sent = false").count() == 0 or rows.where("sent = false").count() == 0
-    batches = spark.read.parquet(f"{work}/relay").groupBy("relay_batch").count().collect()
+    batches = pipelines.read_relayed(spark, f"{work}/relay").groupBy("relay_batch").count().collect()
     assert all(r["count"] <= 500 for r in batches)
 
 
