@@ -73,12 +73,18 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         if table in tables:
             parts.extend(_duplicates(tables[table], table, "unique", c) for c in cols)
     for table, df in tables.items():
-        for c in df.columns:
-            if c in NULLABLE.get(table, set()):
-                continue
-            missing = df.where(F.col(c).isNull())
-            count = missing.agg(F.count(F.lit(1))).scalar()
-            parts.append(_violation(missing, table, "not_null", c, F.lit(None), count))
+        required = [c for c in df.columns if c not in NULLABLE.get(table, set())]
+        # One scan per table: each row yields the names of its null required columns.
+        nulls = df.select(
+            F.explode(F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]),
+                               lambda x: x.isNotNull())).alias("_col")
+        )
+        counts = nulls.groupBy("_col").agg(F.count(F.lit(1)).alias("_n"))
+        offenders = nulls.join(counts, "_col")
+        parts.append(offenders.select(
+            F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"), F.col("_col").alias("column_name"),
+            F.lit(None).cast("string").alias("value"), F.col("_n").cast("long").alias("rows"),
+        ))
     for child, fk, parent, pk in FOREIGN_KEYS:
         if child in tables and parent in tables:
             orphans = tables[child].where(F.col(fk).isNotNull()).select(fk).join(
@@ -176,18 +182,29 @@ def apply_updates(table: DataFrame, updates: DataFrame, key: str, column: str) -
     )
 
 
+def fill_images_step(tables: dict[str, DataFrame], name: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One step of the backfill: (assignments for table ``name``, that table updated).
+
+    The pool is every image URL of the three tables as they are now, one entry per row.
+    """
+    step = IMAGE_TABLES.index(name)
+    filled = round_robin_fill(tables[name], "slug", image_pool(tables, distinct=False), seed + 10 * step, name)
+    updated = apply_updates(tables[name], filled.select(F.col("key").alias("slug"), "image_url"), "slug", "image_url")
+    return filled, updated
+
+
 def backfill_missing_images(cat: dict[str, DataFrame], seed: int) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Fill products, then categories, then subcategories; each step's pool includes earlier fills.
 
     Returns the assignments (``table_name, key, image_url``) and the updated tables.
+    A job should write each updated table before the next step (see the plans),
+    so later pools read a snapshot instead of re-deriving earlier steps.
     """
     tables = dict(cat)
     fills = []
-    for step, name in enumerate(IMAGE_TABLES):
-        pool = image_pool(tables, distinct=False)
-        filled = round_robin_fill(tables[name], "slug", pool, seed + 10 * step, name)
+    for name in IMAGE_TABLES:
+        filled, tables[name] = fill_images_step(tables, name, seed)
         fills.append(filled)
-        tables[name] = apply_updates(tables[name], filled.select(F.col("key").alias("slug"), "image_url"), "slug", "image_url")
     return reduce(DataFrame.unionByName, fills), tables
 
 

@@ -74,11 +74,16 @@ def backfill_images_random_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_missing_images_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fills, tables = maintenance.backfill_missing_images(catalog_tables(spark, data_dir), SEED)
+    """Products, then categories, then subcategories; each filled table is written before the
+    next step reads it, which also cuts the lineage between steps."""
+    tables = catalog_tables(spark, data_dir)
     work = new_work_dir(spark, "images")
-    _write_tables({t: tables[t] for t in maintenance.IMAGE_TABLES}, work)
-    fills.write.parquet(f"{work}/fills")
-    return spark.read.parquet(f"{work}/fills")
+    for name in maintenance.IMAGE_TABLES:
+        fills, updated = maintenance.fill_images_step(tables, name, SEED)
+        fills.write.parquet(f"{work}/fills/{name}")
+        updated.write.parquet(f"{work}/{name}")
+        tables[name] = spark.read.schema(tables[name].schema).parquet(f"{work}/{name}")
+    return spark.read.parquet(*[f"{work}/fills/{n}" for n in maintenance.IMAGE_TABLES])
 
 
 def missing_image_worklist_job(spark: SparkSession, data_dir: str) -> DataFrame:

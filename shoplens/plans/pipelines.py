@@ -47,11 +47,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # Ingestion -----------------------------------------------------------------------------
 
 def ingest_bodies(bodies: DataFrame, log_path: str, quarantine_path: str) -> None:
-    """Append accepted events to the log and write both quarantines (bodies and bad times)."""
-    events, rejected, bad_times = ingest.ingest_track_batches(bodies)
-    event_log.write_events(events, log_path, mode="append")
-    rejected.write.mode("append").parquet(f"{quarantine_path}/no_events")
-    bad_times.write.mode("append").parquet(f"{quarantine_path}/bad_time")
+    """Append accepted events to the log and write both quarantines (bodies and bad times).
+
+    Bodies are parsed once: the parsed rows are persisted for the three writes
+    (a lost executor only recomputes its own partitions from the source).
+    """
+    parsed = ingest.parse_and_normalize(bodies).persist()
+    try:
+        events, rejected, bad_times = ingest.split_outcomes(parsed)
+        event_log.write_events(events, log_path, mode="append")
+        rejected.write.mode("append").parquet(f"{quarantine_path}/no_events")
+        bad_times.write.mode("append").parquet(f"{quarantine_path}/bad_time")
+    finally:
+        parsed.unpersist()
 
 
 def ingest_track_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,3 +121,12 @@ def test_recommendations_fallback(spark):
     assert by_user["1"] == [(1, "P1", "Based on your interest in c1")]
     assert [p for _, p, _ in sorted(by_user["3"])] == ["P1", "P2"]
     assert "2" not in by_user
+
+
+def test_funnel_chain_across_time_buckets(spark):
+    # BASE is 12:00 UTC, so 3599 s and 3601 s fall on both sides of an hour boundary.
+    rows = [event(3599, "page_view"), event(3601, "product_view"), event(3700, "add_to_cart"),
+            event(3599 + 1800, "purchase")]
+    assert levels(spark, rows) == {"s1": 4}
+    small = funnels.funnel_chain_levels(events_df(spark, rows), bucket_seconds=60).collect()
+    assert [(r.session_id, r.level) for r in small] == [("s1", 4)]
