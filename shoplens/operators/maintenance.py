@@ -26,6 +26,20 @@ def with_new_slugs(products: DataFrame) -> DataFrame:
     return products.withColumn("slug", slugify(F.col("name")))
 
 
+def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order_by: list[Column]) -> DataFrame:
+    """Rows of ``incoming`` to insert under "on conflict do nothing": keys already in ``target``
+    are skipped and, among incoming rows sharing a key, the first by ``order_by`` wins.
+
+    The winner per key comes from a grouped ``min`` over a struct of the order
+    columns, so repeated keys are pre-reduced in each task before the shuffle.
+    """
+    order_cols = [f"_o{i}" for i in range(len(order_by))]
+    ranked = incoming.select("*", *[c.alias(n) for c, n in zip(order_by, order_cols)])
+    best = ranked.groupBy(key).agg(F.min(F.struct(*order_cols, *[F.col(c) for c in incoming.columns if c != key])).alias("_w"))
+    fresh = best.join(target.select(key), key, "left_anti")
+    return fresh.select(*[F.col(key) if c == key else F.col(f"_w.{c}").alias(c) for c in incoming.columns])
+
+
 def childless_parents(subcollections: DataFrame, subcategories: DataFrame, products: DataFrame) -> DataFrame:
     """Subcategories no product references and subcollections no subcategory references."""
     subs = subcategories.join(products.select(F.col("subcategory_slug").alias("slug")), "slug", "left_anti")

@@ -161,3 +161,21 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(df.select(F.lit(name).alias("report"), row.alias("row")).withColumn(
             "position", F.row_number().over(Window.orderBy("row")).cast("int")))
     return reduce(DataFrame.unionByName, parts).select("report", "position", "row")
+
+
+# Variants of the reports -----------------------------------------------------------------
+
+def time_series_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven-day series per UTC calendar day."""
+    return metrics.time_series(events(spark, data_dir), REPORT_AS_OF, interval="day")
+
+
+def top_added_to_cart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most added to carts in the last seven days."""
+    return metrics.top_products(events(spark, data_dir), REPORT_AS_OF, event_type="add_to_cart")
+
+
+def window_funnel_stage_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered funnel report counting sessions at exactly each level."""
+    levels = funnels.window_funnel_levels(events(spark, data_dir), REPORT_AS_OF)
+    return funnels.window_funnel_report(levels, cumulative=False)

@@ -166,3 +166,12 @@ def test_expand_children_rules(spark, sf001):
     taken |= {("subcategories", r.slug) for r in cat["subcategories"].collect()}
     assert not any(k in taken for k in slugged)
     assert all(r.slug is None for r in rows if r.request_kind == "subcollections")
+
+
+def test_insert_if_absent(spark):
+    target = spark.createDataFrame([("a", 1)], "k string, v int")
+    incoming = spark.createDataFrame([("a", 9, 1), ("b", 2, 2), ("b", 3, 1), ("c", 4, 5)], "k string, v int, o int")
+    got = sorted(tuple(r) for r in maintenance.insert_if_absent(target, incoming, "k", [F.col("o")]).collect())
+    assert got == [("b", 3, 1), ("c", 4, 5)]
+    again = maintenance.insert_if_absent(target.unionByName(incoming.select("k", "v").limit(0)), incoming, "k", [F.col("o")])
+    assert again.count() == 2
