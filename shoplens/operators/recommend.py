@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.common import in_window, top_k, top_k_per_group
+from shoplens.session import materialize
 
 INTEREST_TYPES = ("product_view", "add_to_cart", "purchase")
 POPULAR_REASON = "Popular right now"
@@ -102,17 +103,20 @@ def product_affinities(
       entries can qualify, fetched by an equi-join on (signature, position).
 
     The answer is exact and no step emits more than linear work in the rows.
+    The two intermediates every branch reuses (per-session product counts and
+    the light pairs) are materialized once in the checkpoint folder.
     """
     views = _recent_views(ev, as_of, days)
     counts = views.groupBy("session_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     sizes = counts.groupBy("session_id").agg(F.count(F.lit(1)).alias("_d"))
-    tagged = counts.join(sizes, "session_id").withColumn("_heavy", F.col("_d") > heavy_session_products)
+    # Every branch below starts from this per-(session, product) table: write it once.
+    tagged = materialize(counts.join(sizes, "session_id").withColumn("_heavy", F.col("_d") > heavy_session_products))
     light = tagged.where(~F.col("_heavy")).select("session_id", "product_id", "n")
     heavy = tagged.where(F.col("_heavy")).select("session_id", "product_id", "n")
 
     if anchors is not None:
         keep = anchors.select(F.col("product_id").alias("anchor_product")).distinct()
-    light_pairs = (
+    light_pairs = materialize(
         light.select("session_id", F.col("product_id").alias("anchor_product"))
         .join(light, "session_id")
         .where(F.col("anchor_product") != F.col("product_id"))

@@ -64,3 +64,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from it.
+
+    For an intermediate that several branches of a plan reuse: each branch
+    reads the written copy instead of recomputing it, and the cut lineage
+    survives lost executors (unlike a local or in-memory copy).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
