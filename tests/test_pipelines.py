@@ -126,3 +126,34 @@ def test_checkout_to_daily_sales_law(spark, sf001):
         (out.daily_revenue - F.coalesce(base.daily_revenue, F.lit(0.0)) - F.coalesce("r", F.lit(0.0))).alias("dr"))
     for r in diff.collect():
         assert r.dn == 0 and abs(r.dr) < 1e-6
+
+
+def test_client_enrichment_and_server_outbox(spark):
+    import datetime as dt
+    import json
+
+    # Made-up browser events with their page context.
+    raw = spark.createDataFrame(
+        [("", "product_view", None, "", None, "g-1", dt.datetime(2026, 4, 1, 10), None, "/p/x", None, "Phone Mobile"),
+         ("e-2", "page_view", "2026-04-01T09:00:00Z", "s", "desktop", "g-2", dt.datetime(2026, 4, 1, 10), "s2", "/", "r", None)],
+        "event_id string, event_type string, event_time string, session_id string, device_family string, "
+        "generated_id string, client_time timestamp, stored_session string, location_path string, "
+        "document_referrer string, user_agent string",
+    )
+    got = {r.event_type: r for r in ingest.enrich_client_events(raw).collect()}
+    pv = got["product_view"]
+    assert (pv.event_id, pv.session_id, pv.device_family, pv.page, pv.referrer) == ("g-1", "unknown", "mobile", "/p/x", "")
+    assert pv.event_time == "2026-04-01T10:00:00.000Z"
+    assert (got["page_view"].event_id, got["page_view"].session_id, got["page_view"].device_family) == ("e-2", "s", "desktop")
+
+    server = spark.createDataFrame(
+        [("purchase", "7", "p", "c", 12.5, "https://ref.example.test/", "", dt.datetime(2026, 4, 1, 10), (2, "P"))],
+        "event_type string, user_id string, product_id string, category string, price double, referer_header string, "
+        "user_agent string, created_at timestamp, properties struct<quantity:int,product_name:string>",
+    )
+    row = outbox.server_events_to_outbox(server).collect()[0]
+    payload = json.loads(row.payload)
+    assert payload["session_id"] == "" and payload["device_family"] == "unknown" and payload["properties"]["quantity"] == 2
+    queued = outbox.server_events_to_outbox(server).withColumn("id", F.lit(1).cast("long"))
+    decoded = outbox.outbox_to_events(queued, RELAY_RUN_TIME).collect()[0]
+    assert (decoded.event_id, decoded.price, decoded.referrer) == (row.event_id, 12.5, "https://ref.example.test/")
