@@ -9,7 +9,7 @@ from tests.oracle import assert_same_rows, check, duck, spark_rows
 
 
 def fold_carts(actions, product_slugs):
-    """Straightforward sequential replay of the cart action log, as a reference."""
+    """Straightforward sequential replay of the cart action log: the expected answer."""
     state, orders = {}, []
     for a in sorted(actions, key=lambda r: (r["action_time"], r["action_id"])):
         cart, act, slug = a["cart_id"], a["action"], a["product_slug"]
