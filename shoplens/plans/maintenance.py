@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import generation, maintenance, pages
 from shoplens.plans.settings import SEED
-from shoplens.session import apply_defaults, new_work_dir
+from shoplens.session import apply_defaults, materialize, new_work_dir
 from shoplens.sources.tables import read_table
 
 CATALOG = ("collections", "categories", "subcollections", "subcategories", "products")
@@ -112,6 +112,8 @@ def expand_generated_children_job(spark: SparkSession, data_dir: str) -> DataFra
         read_table(spark, data_dir, "generation_results"), cat["collections"], cat["categories"],
         cat["subcollections"], cat["subcategories"],
     )
+    # Four writes and the result all start from the parsed candidates: write them once.
+    kept = materialize(kept)
     work = new_work_dir(spark, "children")
     quarantine.write.parquet(f"{work}/quarantine")
     for name, rows in generation.new_child_rows(kept, cat["subcollections"]).items():
@@ -146,6 +148,7 @@ def _load_products(spark: SparkSession, data_dir: str, strict: bool) -> DataFram
     added, quarantine = generation.load_generated_products(
         read_table(spark, data_dir, "generation_results"), cat["products"], cat["subcategories"], SEED, strict
     )
+    added = materialize(added)
     work = new_work_dir(spark, "generated")
     quarantine.write.parquet(f"{work}/quarantine")
     products = cat["products"].unionByName(added.withColumn("image_url", F.lit(None).cast("string")))
