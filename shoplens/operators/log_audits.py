@@ -104,6 +104,32 @@ def outbox_log_reconciliation(outbox: DataFrame, ev: DataFrame) -> DataFrame:
     )
 
 
+def outbox_delivery_delay(outbox: DataFrame, targets=(2, 5)) -> DataFrame:
+    """Per UTC date of ``created_at``: how fast sent outbox rows were relayed.
+
+    ``sent_rows``, mean and largest delay in seconds between creation and
+    ``sent_at``, and how many rows met each delivery target (seconds), for
+    rows that are sent with both times known.
+    """
+    sent = outbox.where(F.coalesce(F.col("sent"), F.lit(False)) & F.col("created_at").isNotNull() & F.col("sent_at").isNotNull())
+    delay = (F.unix_micros("sent_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
+    return sent.groupBy(F.to_date("created_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("sent_rows"),
+        F.avg(delay).alias("avg_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+        *[F.count_if(delay <= t).alias(f"within_{t}s") for t in targets],
+    )
+
+
+OUTBOX_DELIVERY_DELAY_SQL = """
+WITH s AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS date,
+                  (epoch_us(sent_at) - epoch_us(created_at)) / 1000000.0 AS delay
+           FROM outbox_events WHERE coalesce(sent, false) AND created_at IS NOT NULL AND sent_at IS NOT NULL)
+SELECT date, count(*) AS sent_rows, avg(delay) AS avg_delay_seconds, max(delay) AS max_delay_seconds,
+       count(*) FILTER (WHERE delay <= 2) AS within_2s, count(*) FILTER (WHERE delay <= 5) AS within_5s
+FROM s GROUP BY date
+"""
+
 TAGGED_EVENT_COUNTS_SQL = """
 SELECT event_type, count(*) AS events FROM shop_events
 WHERE starts_with(user_id, 'test-') OR starts_with(user_id, 'TEST-') GROUP BY event_type

@@ -192,6 +192,10 @@ def outbox_log_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def outbox_delivery_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_audits.outbox_delivery_delay(_read(spark, data_dir, "outbox_events"))
+
+
 # End to end ----------------------------------------------------------------------------
 
 def checkout_to_daily_sales(

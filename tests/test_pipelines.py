@@ -25,6 +25,7 @@ def con(sf001):
         (pipelines.delivery_audit_job, log_audits.DELIVERY_AUDIT_SQL),
         (pipelines.events_since_job, log_audits.EVENTS_SINCE_SQL),
         (pipelines.outbox_pending_job, outbox.OUTBOX_PENDING_SQL),
+        (pipelines.outbox_delivery_delay_job, log_audits.OUTBOX_DELIVERY_DELAY_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
