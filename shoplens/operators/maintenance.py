@@ -144,12 +144,16 @@ def cascade_delete(cat: dict[str, DataFrame], level: str, keys: DataFrame) -> tu
 def image_pool(cat: dict[str, DataFrame], distinct: bool = True) -> DataFrame:
     """Image URLs in use across categories, subcategories and products.
 
-    ``distinct=True`` gives one row per URL with ``uses``; otherwise one row per use.
+    ``distinct=True`` gives one row per URL with ``uses``; otherwise one row per
+    use, with the table and slug it comes from.
     """
-    urls = reduce(DataFrame.unionByName, [cat[t].select("image_url") for t in IMAGE_TABLES]).where(
-        F.col("image_url").isNotNull()
-    )
-    return urls.groupBy("image_url").agg(F.count(F.lit(1)).alias("uses")) if distinct else urls
+    urls = reduce(DataFrame.unionByName, [
+        cat[t].select("image_url", F.lit(t).alias("source_table"), F.col("slug").alias("source_slug"))
+        for t in IMAGE_TABLES
+    ]).where(F.col("image_url").isNotNull())
+    if distinct:
+        return urls.groupBy("image_url").agg(F.count(F.lit(1)).alias("uses"))
+    return urls
 
 
 def backfill_images_random(products: DataFrame, pool: DataFrame, seed: int) -> DataFrame:
@@ -172,9 +176,14 @@ def round_robin_fill(table: DataFrame, key: str, pool: DataFrame, seed: int, tab
     With n pool entries and m rows, each entry is used floor(m/n) or ceil(m/n)
     times. Both sides are numbered with the distributed numbering helper.
     """
-    # Equal URLs are interchangeable, so ties among repeats need no further order.
-    pool_n = number_rows(pool.select("image_url").withColumn("_h", seeded_hash(seed, "image_url")),
-                         [F.asc("_h"), F.asc("image_url")], "_pos")
+    # Each entry's source row breaks ties, so a URL shared by many rows still spreads
+    # over the range partitions of the numbering.
+    pool_n = number_rows(
+        pool.select("image_url", "source_table", "source_slug").withColumn(
+            "_h", seeded_hash(seed, "source_table", "source_slug")
+        ),
+        [F.asc("_h"), F.asc("source_table"), F.asc("source_slug")], "_pos",
+    )
     size = pool.agg(F.count(F.lit(1))).scalar()
     rows = table.where(F.col("image_url").isNull()).select(key).withColumn("_h", seeded_hash(seed + 1, key))
     rows_n = number_rows(rows, [F.asc("_h"), F.asc(key)], "_rn").withColumn("_pos", F.pmod(F.col("_rn") - 1, size) + 1)
