@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import carts
-from shoplens.session import apply_defaults
+from pyspark.sql import functions as F
+
+from shoplens.functions.numbering import number_rows
+from shoplens.operators import carts, outbox
+from shoplens.session import apply_defaults, materialize, new_work_dir
 from shoplens.sources.tables import read_table
 
 
@@ -41,7 +44,13 @@ def cart_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkout_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return carts.checkout_orders(
+    """Replay checkouts, queue one unsent purchase row per line in a new outbox folder, return the lines."""
+    orders = materialize(carts.checkout_orders(
         _read(spark, data_dir, "server_actions"), _read(spark, data_dir, "products"),
         _read(spark, data_dir, "subcategories"), _read(spark, data_dir, "subcollections"),
-    )
+    ))
+    queued = outbox.checkout_to_outbox(orders)
+    number_rows(queued, [F.asc("created_at"), F.asc("event_id")], "id").select(
+        "id", "event_id", "created_at", "event_type", "payload", "sent", "sent_at"
+    ).write.parquet(f"{new_work_dir(spark, 'checkout-outbox')}/outbox")
+    return orders
