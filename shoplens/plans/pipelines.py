@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,10 +39,16 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def _read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(0).collect()
+        return df
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
 
 
 # Ingestion -----------------------------------------------------------------------------
@@ -90,9 +97,9 @@ def relay_outbox(outbox_rows: DataFrame, relay_path: str, snapshot_path: str | N
     """
     spark = outbox_rows.sparkSession
     pending = outbox_rows.where(F.col("sent") == F.lit(False))
-    if _exists(spark, relay_path):
-        done = read_relayed(spark, relay_path).select("id")
-        pending = pending.join(done, "id", "left_anti")
+    done = _read_if_present(spark, relay_path, RELAY_SCHEMA)
+    if done is not None:
+        pending = pending.join(done.select("id"), "id", "left_anti")
     numbered = number_rows(pending, [F.asc_nulls_last("created_at"), F.asc("id")], "_rn")
     relayed = outbox.outbox_to_events(numbered, run_time).join(numbered.select("id", "_rn"), "id").select(
         "id", *schemas.EVENT_COLUMNS,
@@ -210,7 +217,7 @@ def checkout_to_daily_sales(
     orders = carts.checkout_orders(actions, products, subcategories, subcollections)
     outbox_path = f"{work}/outbox"
     spark = actions.sparkSession
-    if not _exists(spark, outbox_path):
+    if _read_if_present(spark, outbox_path, schemas.OUTBOX) is None:
         with_ids = outbox.checkout_to_outbox(orders)
         number_rows(with_ids, [F.asc("created_at"), F.asc("event_id")], "id").select(
             "id", "event_id", "created_at", "event_type", "payload", "sent", "sent_at"
