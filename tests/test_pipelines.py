@@ -158,3 +158,64 @@ def test_client_enrichment_and_server_outbox(spark):
     queued = outbox.server_events_to_outbox(server).withColumn("id", F.lit(1).cast("long"))
     decoded = outbox.outbox_to_events(queued, RELAY_RUN_TIME).collect()[0]
     assert (decoded.event_id, decoded.price, decoded.referrer) == (row.event_id, 12.5, "https://ref.example.test/")
+
+
+def _python_ingest(bodies):
+    """Independent plain-Python reading of the tracking bodies into log rows (the expected answer)."""
+    import datetime as dt
+    import json
+
+    text_fields = ["event_id", "user_id", "session_id", "event_type", "product_id", "category", "page", "referrer",
+                   "device_family", "country"]
+
+    def text(v):
+        if v is None or v == "":
+            return ""
+        if isinstance(v, str):
+            return v
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+
+    out = []
+    for batch_id, received_at, body in bodies:
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("events"), list) or not doc["events"]:
+            continue
+        for e in doc["events"]:
+            e = e if isinstance(e, dict) else {}
+            raw_time = e.get("event_time")
+            if raw_time in (None, ""):
+                t = received_at.replace(microsecond=0)
+            else:
+                try:
+                    parsed = dt.datetime.fromisoformat(str(raw_time).replace("Z", "+00:00"))
+                except ValueError:
+                    continue
+                if parsed.tzinfo is not None:
+                    parsed = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+                t = parsed.replace(microsecond=parsed.microsecond // 1000 * 1000)
+            price = e.get("price")
+            try:
+                price = float(price) if price is not None and not isinstance(price, bool) else 0.0
+            except ValueError:
+                price = 0.0
+            props = e.get("properties")
+            props = json.dumps(props, ensure_ascii=False) if isinstance(props, dict) else "{}"
+            row = {f: text(e.get(f)) for f in text_fields}
+            out.append((row["event_id"], t, t.date(), row["user_id"], row["session_id"], row["event_type"],
+                        row["product_id"], row["category"], price, row["page"], row["referrer"],
+                        row["device_family"], row["country"], props))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_matches_plain_python(spark, data_root, folder):
+    bodies = read_table(spark, f"{data_root}/{folder}", "track_batches")
+    rows = [(r.batch_id, r.received_at, r.body) for r in bodies.collect()]
+    expected = _python_ingest(rows)
+    got = spark_rows(ingest.ingest_track_batches(bodies)[0])
+    assert_same_rows(got, expected)
