@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.outbox import effective_event_id, payload_text
+from shoplens.operators.outbox import effective_event_id, json_number, payload_text
 from shoplens.schemas import EVENT_COLUMNS
 
 REFERENCE_KEY = ("event_date", "event_type", "product_id")
@@ -88,9 +88,7 @@ def delivery_audit(outbox: DataFrame, ev: DataFrame) -> DataFrame:
 def outbox_log_reconciliation(outbox: DataFrame, ev: DataFrame) -> DataFrame:
     """Per UTC date of ``created_at``: outbox rows and revenue against what reached the log."""
     joined = _with_log_rows(outbox, ev)
-    price_var = F.try_variant_get(F.try_parse_json("payload"), "$.price", "variant")
-    is_number = F.coalesce(F.schema_of_variant(price_var).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"), F.lit(False))
-    payload_price = F.when(is_number, F.try_variant_get(price_var, "$", "double")).otherwise(F.lit(0.0))
+    payload_price = json_number(F.col("payload"), "$.price")
     matched = F.col("log_rows") > 0
     sent = F.coalesce(F.col("sent"), F.lit(False))
     return joined.groupBy(F.to_date("created_at").alias("date")).agg(

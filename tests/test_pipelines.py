@@ -219,3 +219,56 @@ def test_ingest_matches_plain_python(spark, data_root, folder):
     expected = _python_ingest(rows)
     got = spark_rows(ingest.ingest_track_batches(bodies)[0])
     assert_same_rows(got, expected)
+
+
+def _python_outbox_events(rows, received_at):
+    """Independent plain-Python decoding of outbox payloads into log rows (the expected answer)."""
+    import datetime as dt
+    import json
+    import re
+
+    def instant(text):
+        if not isinstance(text, str) or not text:
+            return None
+        text = text.replace("Z", "+00:00")
+        if re.search(r"[+-]\d\d$", text):
+            text += ":00"
+        try:
+            t = dt.datetime.fromisoformat(text)
+        except ValueError:
+            return None
+        if t.tzinfo is not None:
+            t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return t.replace(microsecond=t.microsecond // 1000 * 1000)
+
+    out = []
+    for rid, event_id, event_type, payload in rows:
+        try:
+            p = json.loads(payload)
+        except ValueError:
+            p = {}
+        p = p if isinstance(p, dict) else {}
+        t = instant(p.get("event_time")) or instant(p.get("created_at")) or received_at
+        price = p.get("price")
+        price = float(price) if isinstance(price, (int, float)) and not isinstance(price, bool) else 0.0
+        props = p.get("properties")
+        props = json.dumps(props, ensure_ascii=False) if isinstance(props, dict) else "{}"
+
+        def text(k):
+            v = p.get(k)
+            return "" if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+        out.append((rid, p.get("event_id") or event_id, t, t.date(), text("user_id"), text("session_id"),
+                    p.get("event_type") or event_type, text("product_id"), text("category"), price, text("page"),
+                    text("referrer"), text("device_family"), text("country"), props))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_outbox_decoding_matches_plain_python(spark, data_root, folder):
+    import datetime as dt
+
+    rows = read_table(spark, f"{data_root}/{folder}", "outbox_events")
+    expected = _python_outbox_events(
+        [(r.id, r.event_id, r.event_type, r.payload) for r in rows.collect()], dt.datetime(2026, 5, 1))
+    assert_same_rows(spark_rows(outbox.outbox_to_events(rows, RELAY_RUN_TIME)), expected)
