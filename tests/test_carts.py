@@ -102,3 +102,9 @@ def test_cart_totals_unknown_slug(spark):
     lines = carts.parse_cart_cookies(snaps)
     details = carts.cart_details(lines, products, subcats, subcols)
     assert [tuple(r) for r in carts.cart_totals(snaps, lines, details).collect()] == [(1, 5.0, 10.0)]
+
+
+@pytest.mark.parametrize("job,sql", [(jobs.cart_details_job, carts.CART_DETAILS_SQL), (jobs.cart_totals_job, carts.CART_TOTALS_SQL)],
+                         ids=["details", "totals"])
+def test_cart_pricing_matches_sql(spark, sf001, job, sql):
+    check(job(spark, sf001), duck(sf001), sql)
