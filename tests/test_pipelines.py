@@ -26,6 +26,7 @@ def con(sf001):
         (pipelines.events_since_job, log_audits.EVENTS_SINCE_SQL),
         (pipelines.outbox_pending_job, outbox.OUTBOX_PENDING_SQL),
         (pipelines.outbox_delivery_delay_job, log_audits.OUTBOX_DELIVERY_DELAY_SQL),
+        (pipelines.parse_event_batches_job, ingest.PARSE_EVENT_BATCHES_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
