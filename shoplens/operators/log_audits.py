@@ -175,3 +175,19 @@ RECENT_EVENTS_SQL = """
 SELECT row_number() OVER (ORDER BY event_time DESC, event_id)::INTEGER AS rank, *
 FROM shop_events WHERE event_type = 'purchase' QUALIFY rank <= 5
 """
+
+OUTBOX_LOG_RECONCILIATION_SQL = """
+WITH o AS (SELECT id, sent, CAST(timezone('UTC', created_at) AS DATE) AS date,
+                  coalesce(nullif(try(json_extract_string(payload, '$.event_id')), ''), event_id) AS effective_id,
+                  CASE WHEN try(json_type(payload, '$.price')) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                       THEN CAST(json_extract(payload, '$.price') AS DOUBLE) ELSE 0.0 END AS price
+           FROM outbox_events),
+l AS (SELECT event_id, count(*) AS n, min(price) AS log_price FROM shop_events GROUP BY 1),
+j AS (SELECT o.*, coalesce(l.n, 0) AS n, l.log_price FROM o LEFT JOIN l ON l.event_id = o.effective_id)
+SELECT date, count(*) AS outbox_rows, sum(price) AS outbox_revenue,
+       count(*) FILTER (WHERE n > 0) AS delivered, count(*) FILTER (WHERE n > 1) AS duplicated,
+       count(*) FILTER (WHERE coalesce(sent, false) AND n = 0) AS missing,
+       count(*) FILTER (WHERE NOT coalesce(sent, false) AND n = 0) AS pending,
+       coalesce(sum(log_price) FILTER (WHERE n > 0), 0.0) AS log_revenue
+FROM j GROUP BY date
+"""

@@ -27,6 +27,9 @@ def con(sf001):
         (pipelines.outbox_pending_job, outbox.OUTBOX_PENDING_SQL),
         (pipelines.outbox_delivery_delay_job, log_audits.OUTBOX_DELIVERY_DELAY_SQL),
         (pipelines.parse_event_batches_job, ingest.PARSE_EVENT_BATCHES_SQL),
+        (pipelines.enrich_batch_events_job, ingest.ENRICH_BATCH_EVENTS_SQL),
+        (pipelines.outbox_mark_sent_job, outbox.OUTBOX_MARK_SENT_SQL),
+        (pipelines.outbox_log_reconciliation_job, log_audits.OUTBOX_LOG_RECONCILIATION_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
