@@ -132,3 +132,16 @@ def test_funnel_fold_matches_window_definition():
     assert state_folds.funnel_level([(0, 4), (0, 3), (0, 2), (0, 1)], w) == 4
     assert state_folds.funnel_level([(0, 1), (5_000_000, 1), (5_010_000, 2)], w) == 2
     assert state_folds.funnel_level([(0, 4)], w) == 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    ("stream_time_series_job", "ALL_TIME_SERIES_SQL"), ("stream_window_funnel_job", "ALL_TIME_FUNNEL_LEVELS_SQL"),
+])
+def test_stream_jobs_match_sql(spark, sf001, job, sql):
+    from shoplens.operators import funnels as funnel_ops
+    from shoplens.operators import metrics as metric_ops
+    from shoplens.plans import streams
+    from tests.oracle import check, duck
+
+    statement = getattr(metric_ops, sql, None) or getattr(funnel_ops, sql)
+    check(getattr(streams, job)(spark, sf001), duck(sf001), statement)
