@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.operators import ingest, log_audits, metrics, outbox
+from shoplens.operators import ingest, log_audits, outbox
 from shoplens.plans import pipelines
 from shoplens.plans.settings import RELAY_RUN_TIME
 from shoplens.session import new_work_dir
