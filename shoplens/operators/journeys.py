@@ -60,12 +60,15 @@ def summary_of(steps: Column) -> Column:
     return F.array_join(F.transform(steps, step_label), ARROW)
 
 
-def top_journeys(journeys: DataFrame, limit: int | None = 20) -> DataFrame:
+def top_journeys(journeys: DataFrame, limit: int | None = 20, by: str = "exact") -> DataFrame:
     """Groups sessions with equal step arrays (timestamps included) into ``frequency``.
 
     Ordered by frequency, then converted (both descending), then summary and
-    first timestamp. ``limit=None`` keeps every distinct journey.
+    first timestamp. ``limit=None`` keeps every distinct journey. ``by="shape"``
+    groups on the steps without timestamps instead (see :func:`top_journey_shapes`).
     """
+    if by == "shape":
+        return top_journey_shapes(journeys, limit if limit is not None else 2**31 - 1)
     grouped = journeys.groupBy("journey").agg(
         F.count(F.lit(1)).alias("frequency"), F.bool_or("converted").alias("converted")
     )

@@ -130,3 +130,19 @@ def test_funnel_chain_across_time_buckets(spark):
     assert levels(spark, rows) == {"s1": 4}
     small = funnels.funnel_chain_levels(events_df(spark, rows), bucket_seconds=60).collect()
     assert [(r.session_id, r.level) for r in small] == [("s1", 4)]
+
+
+def test_report_options(spark):
+    from shoplens.operators import journeys
+
+    rows = [event(0, "page_view", price=0), event(1, "product_view", product="p", price=10),
+            event(2, "purchase", product="p", price=20)]
+    ev = events_df(spark, rows)
+    row = metrics.overview_stats(ev, AS_OF, revenue_event_types=("purchase",)).collect()[0]
+    assert (row.total_revenue, row.avg_order_value) == (20.0, 20.0)
+    exact = metrics.time_series(ev, AS_OF).collect()
+    approx = metrics.time_series(ev, AS_OF, approx=True).collect()
+    assert [r.unique_users for r in exact] == [r.unique_users for r in approx]
+    assert metrics.top_products(ev, AS_OF, approx=True).collect()[0].unique_users == 1
+    j = journeys.session_journeys(ev, AS_OF)
+    assert journeys.top_journeys(j, by="shape").collect()[0].shape_length == 3
