@@ -276,3 +276,17 @@ def test_outbox_decoding_matches_plain_python(spark, data_root, folder):
     expected = _python_outbox_events(
         [(r.id, r.event_id, r.event_type, r.payload) for r in rows.collect()], dt.datetime(2026, 5, 1))
     assert_same_rows(spark_rows(outbox.outbox_to_events(rows, RELAY_RUN_TIME)), expected)
+
+
+def test_orders_to_outbox_round_trip(spark, sf001):
+    import json
+
+    rows = pipelines.orders_to_outbox_job(spark, sf001)
+    orders = read_table(spark, sf001, "server_actions")
+    assert rows.count() > 0 and rows.select("event_id").distinct().count() == rows.count()
+    payload = json.loads(rows.first().payload)
+    assert set(payload) == {"order_id", "user_id", "product_id", "price", "created_at"}
+    decoded = outbox.outbox_to_events(rows.withColumn("id", F.monotonically_increasing_id()), RELAY_RUN_TIME)
+    assert decoded.where((F.col("event_type") != "purchase") | (F.col("price") <= 0)).count() == 0
+    again = pipelines.orders_to_outbox_job(spark, sf001)
+    assert rows.exceptAll(again).count() == 0 and orders.count() > 0
