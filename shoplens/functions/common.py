@@ -50,12 +50,6 @@ def in_window(
     return lower & (c <= F.lit(end))
 
 
-def between_instants(col: str | Column, start, end, *, end_inclusive: bool = False) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    upper = c <= ts_lit(end) if end_inclusive else c < ts_lit(end)
-    return (c >= ts_lit(start)) & upper
-
-
 def percent(num: Column, den: Column) -> Column:
     """``num / den * 100`` as a double, 0 when the denominator is 0 or null."""
     return F.when(den > 0, num.cast("double") / den * F.lit(100.0)).otherwise(F.lit(0.0))
@@ -92,7 +86,3 @@ def top_k_per_group(
     """1-based rank within each group, keeping the first ``limit`` rows (all when None)."""
     ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
     return ranked if limit is None else ranked.where(F.col(rank_col) <= limit)
-
-
-def nonempty(col: str) -> Column:
-    return F.col(col) != F.lit("")
