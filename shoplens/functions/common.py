@@ -11,7 +11,9 @@ UTC = dt.timezone.utc
 
 
 def utc_instant(value) -> dt.datetime:
-    """Turn an ISO string or a datetime (naive means UTC) into an aware UTC datetime."""
+    """Turn an ISO string or a datetime (naive means UTC) into an aware UTC datetime; None means now."""
+    if value is None:
+        return now_utc()
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=UTC) if value.tzinfo is None else value.astimezone(UTC)
     if isinstance(value, dt.date):

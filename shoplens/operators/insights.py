@@ -27,7 +27,7 @@ def _period_aggregates(in_period: Column, suffix: str) -> list[Column]:
     ]
 
 
-def period_figures(ev: DataFrame, as_of) -> DataFrame:
+def period_figures(ev: DataFrame, as_of=None) -> DataFrame:
     """One wide row with each figure for ``cur`` (last day) and ``prev`` (the day before).
 
     One 48-hour scan with conditional aggregates; an empty period gives zeros.
@@ -44,7 +44,7 @@ def period_figures(ev: DataFrame, as_of) -> DataFrame:
     return wide
 
 
-def period_comparison(ev: DataFrame, as_of) -> DataFrame:
+def period_comparison(ev: DataFrame, as_of=None) -> DataFrame:
     """Rows ``current`` and ``previous`` with cart adds, purchases, views, users, revenue and conversion."""
     wide = period_figures(ev, as_of)
     rows = F.array(
@@ -56,7 +56,7 @@ def period_comparison(ev: DataFrame, as_of) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def adjacent_view_pairs(ev: DataFrame, as_of, days: float = 7, limit: int | None = 5) -> DataFrame:
+def adjacent_view_pairs(ev: DataFrame, as_of=None, days: float = 7, limit: int | None = 5) -> DataFrame:
     """Most frequent directed pairs of consecutive product views within a session.
 
     Sessions are taken as stored ('' and 'unknown' are one session each); self
@@ -77,7 +77,7 @@ def adjacent_view_pairs(ev: DataFrame, as_of, days: float = 7, limit: int | None
     return top_k(counted, order, limit).select("rank", "product_a", "product_b", "co_views")
 
 
-def insight_alerts(ev: DataFrame, as_of, days: float = 7) -> DataFrame:
+def insight_alerts(ev: DataFrame, as_of=None, days: float = 7) -> DataFrame:
     """Up to four alerts in fixed order: cart abandonment, revenue drop, top view pair, conversion drop."""
     wide = period_figures(ev, as_of)
     cart = relative_change(F.col("add_to_carts_cur"), F.col("add_to_carts_prev"))
@@ -137,7 +137,7 @@ def insight_alerts(ev: DataFrame, as_of, days: float = 7) -> DataFrame:
     )
 
 
-def daily_sales(ev: DataFrame, as_of, days: float = 7) -> DataFrame:
+def daily_sales(ev: DataFrame, as_of=None, days: float = 7) -> DataFrame:
     """Purchases and purchase revenue per UTC date that had purchases, ascending."""
     return (
         ev.where(in_window("event_time", as_of, days=days) & (F.col("event_type") == "purchase"))

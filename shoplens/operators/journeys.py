@@ -15,7 +15,7 @@ VIEW_LABEL = "\U0001F441\uFE0F View "
 PAGE_LABEL = "\U0001F4C4 "
 
 
-def session_journeys(ev: DataFrame, as_of, days: float = 1, min_steps: int = 3) -> DataFrame:
+def session_journeys(ev: DataFrame, as_of=None, days: float = 1, min_steps: int = 3) -> DataFrame:
     """Per non-empty session with at least ``min_steps`` rows: its ordered steps and flags.
 
     Steps are ordered by (event_time, event_id) by sorting the collected structs,

@@ -31,7 +31,7 @@ def _recent_views(ev: DataFrame, as_of, days: float) -> DataFrame:
     )
 
 
-def view_candidates(ev: DataFrame, as_of, days: float = 7) -> DataFrame:
+def view_candidates(ev: DataFrame, as_of=None, days: float = 7) -> DataFrame:
     """Recent views per (product, category): view count, distinct viewers, mean price."""
     return _recent_views(ev, as_of, days).groupBy("product_id", "category").agg(
         F.count(F.lit(1)).alias("view_count"),
@@ -40,7 +40,7 @@ def view_candidates(ev: DataFrame, as_of, days: float = 7) -> DataFrame:
     )
 
 
-def popular_products(ev: DataFrame, as_of, days: float = 7, limit: int = 10) -> DataFrame:
+def popular_products(ev: DataFrame, as_of=None, days: float = 7, limit: int = 10) -> DataFrame:
     """The most viewed (product, category) pairs of the lookback: the fallback recommendations."""
     grouped = _recent_views(ev, as_of, days).groupBy("product_id", "category").agg(
         F.count(F.lit(1)).alias("view_count"), F.avg("price").alias("avg_price")
@@ -50,7 +50,7 @@ def popular_products(ev: DataFrame, as_of, days: float = 7, limit: int = 10) ->
 
 
 def personalized_recommendations(
-    ev: DataFrame, users: DataFrame, as_of, days: float = 7, limit: int = 10, top_categories: int = 3
+    ev: DataFrame, users: DataFrame, as_of=None, days: float = 7, limit: int = 10, top_categories: int = 3
 ) -> DataFrame:
     """Up to ``limit`` products per user from their strongest categories, else the popular list.
 
@@ -81,7 +81,7 @@ def personalized_recommendations(
 
 
 def product_affinities(
-    ev: DataFrame, as_of, days: float = 7, limit: int = 5, anchors: DataFrame | None = None,
+    ev: DataFrame, as_of=None, days: float = 7, limit: int = 5, anchors: DataFrame | None = None,
     heavy_session_products: int = 2000,
 ) -> DataFrame:
     """For each viewed anchor A, the products most viewed in sessions that viewed A.

@@ -146,3 +146,17 @@ def test_report_options(spark):
     assert metrics.top_products(ev, AS_OF, approx=True).collect()[0].unique_users == 1
     j = journeys.session_journeys(ev, AS_OF)
     assert journeys.top_journeys(j, by="shape").collect()[0].shape_length == 3
+
+
+def test_as_of_defaults_to_now(spark):
+    import datetime as dt
+
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(f"n{i}", now - dt.timedelta(hours=h), (now - dt.timedelta(hours=h)).date(), "u", "s", "product_view", "p", "",
+             1.0, "", "", "", "", "{}") for i, h in enumerate([1, 30])]
+    ev = spark.createDataFrame(rows, "event_id string, event_time timestamp, event_date date, user_id string, "
+                                     "session_id string, event_type string, product_id string, category string, "
+                                     "price double, page string, referrer string, device_family string, "
+                                     "country string, properties string")
+    assert metrics.kpis(ev).collect()[0].views == 1
+    assert metrics.overview_stats(ev).collect()[0].total_events == 2
