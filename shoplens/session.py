@@ -34,12 +34,41 @@ def build_session(master: str | None = None, app_name: str = "shoplens", **conf:
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Pin the runtime settings the operators need on an existing session."""
+    """Pin the runtime settings the operators need on an existing session, and make the
+    package importable by the Python workers that run its pandas functions."""
     for key, value in SESSION_DEFAULTS.items():
         try:
             spark.conf.set(key, value)
         except Exception:  # static settings cannot change after start
             pass
+    ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per Spark application.
+
+    Pandas functions are pickled by reference to their module, so workers
+    must be able to import ``shoplens``. When it is not installed on the
+    cluster, a zip of the package is distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="shoplens-pkg-"), "shoplens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
