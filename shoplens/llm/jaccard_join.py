@@ -26,22 +26,24 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.storage import documents, stored
-from shoplens.llm.words import WordHashes, shingle_hashes, split_words
+from shoplens.llm.words import shingle_hashes, word_hashes
 
 #: Counters of the frequency table: 2**COUNTER_BITS of them, in parts of PART counters.
 COUNTER_BITS = 18
 PART = 4096
 
-#: Hash ranges in which the suffix filter compares how many shingles two sets have.
-RANGES = 32
+#: Hash classes for the suffix filter, which compares whether two sets have an odd number of shingles in each.
+PARITIES = 512
 
 #: The table that says which sets are wanted has 2**SLOT_BITS bits.
 SLOT_BITS = 22
 
 
-def _sets(texts: pa.Array, width: int, words: WordHashes) -> Iterator[np.ndarray]:
+def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     for text in texts:
-        yield np.unique(shingle_hashes(words.of(split_words(text.as_py())), width))
+        found = shingle_hashes(word_hashes(text.as_py()), width)
+        found.sort()
+        yield found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -58,9 +60,9 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
                 yield pa.RecordBatch.from_pydict({"part": pa.array([at], pa.int32()), "counts": [some.tobytes()]})
 
     def count(batches):
-        words, total = WordHashes(), np.zeros(1 << COUNTER_BITS, np.int64)
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
-            found = np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column(0), width, words)])
+            found = np.concatenate([np.zeros(0, np.uint64), *_sets(batch.column(0), width)])
             total += np.bincount((found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
         yield from parts(total)
 
@@ -81,30 +83,35 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 def shingle_profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """For each row ``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones),
-    ``prefix`` (its rarest shingles, rare first) and ``ranges`` (how many shingles fall in each hash range)."""
-    frequency = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, width))
+    ``prefix`` (its rarest shingles, rare first) and ``parity`` (one bit for each hash class)."""
+    # The order is by the magnitude of a shingle's counter and then by hash.
+    magnitude = np.minimum(8 * np.log2(shingle_frequencies(docs, width) + 1), 255).astype(np.uint64) << np.uint64(56)
+    frequency = docs.sparkSession.sparkContext.broadcast(magnitude)
 
     def profile(batches):
-        words = WordHashes()
         for batch in batches:
-            rows = {"n_shingles": [], "set_id": [], "prefix": [], "ranges": []}
-            for found in _sets(batch.column("text"), width, words):
+            rows = {"n_shingles": [], "set_id": [], "prefix": [], "parity": []}
+            for found in _sets(batch.column("text"), width):
                 n = len(found)
                 rank = frequency.value[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-                first = found[np.lexsort((found, rank))[: prefix_length(n, percent)]] if n else found
+                rank = rank + (found >> np.uint64(8))
+                p = prefix_length(n, percent)
+                first = np.argpartition(rank, p - 1)[:p] if n else np.zeros(0, np.int64)
+                first = found[first[np.argsort(rank[first])]]
                 rows["n_shingles"].append(n)
                 rows["set_id"].append(_set_id(found) if n else None)
                 rows["prefix"].append(first.view(np.int64))
-                rows["ranges"].append(np.bincount((found % np.uint64(RANGES)).astype(np.int64), minlength=RANGES))
+                odd = np.bincount((found % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+                rows["parity"].append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(rows["n_shingles"], pa.int64()), pa.array(rows["set_id"], pa.int64()),
-                    pa.array(rows["prefix"], pa.list_(pa.int64())), pa.array(rows["ranges"], pa.list_(pa.int32())),
+                    pa.array(rows["prefix"], pa.list_(pa.int64())), pa.array(rows["parity"], pa.list_(pa.int64())),
                 ],
                 names=["doc_id", *rows],
             )
 
-    schema = "doc_id bigint, n_shingles bigint, set_id bigint, prefix array<bigint>, ranges array<int>"
+    schema = "doc_id bigint, n_shingles bigint, set_id bigint, prefix array<bigint>, parity array<bigint>"
     return docs.select("doc_id", "text").mapInArrow(profile, schema)
 
 
@@ -114,7 +121,7 @@ def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int
     ``profiles`` is a stored result of :func:`shingle_profiles` for ``docs``.
     """
     classes = stored(profiles.where("set_id is not null").dropDuplicates(["set_id"]).select(
-        "set_id", F.col("n_shingles").alias("n"), "prefix", "ranges"), "classes")
+        "set_id", F.col("n_shingles").alias("n"), "prefix", "parity"), "classes")
     rows = classes.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
     met = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("shingle")
     shared = stored(rows.join(met, "shingle"), "shared")
@@ -122,7 +129,13 @@ def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int
     leaders = shared.groupBy("shingle").agg(F.min(F.struct("set_id", "n", "at")).alias("b"))
     near_leader = shared.select("shingle", F.struct("set_id", "n", "at").alias("a")).join(leaders, "shingle")
     tried = stored(_passing(near_leader, percent), "pairs")
-    first = stored(_verified(tried, classes, docs, width, percent), "links")
+    ends = classes.select("set_id", "n", "parity")
+    close = (
+        tried.join(ends.select(F.col("set_id").alias("a"), F.struct("n", "parity").alias("x")), "a")
+        .join(ends.select(F.col("set_id").alias("b"), F.struct("n", "parity").alias("y")), "b")
+        .where(_suffix_filter("x", "y", percent)).select("a", "b")
+    )
+    first = stored(_verified(stored(close, "close"), docs, width, percent), "links")
     groups = connected_components(first)
 
     # What is left: pairs that meet in a prefix and lie in different components. All but the
@@ -135,14 +148,14 @@ def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int
         .groupBy("shingle").agg(F.max(F.struct("sets", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1").select("shingle", F.col("top.component").alias("top"))
     )
-    mixed = labelled.join(largest, "shingle")
-    side = F.struct("set_id", "n", "at", "component")
+    mixed = labelled.join(largest, "shingle").join(classes.select("set_id", "parity"), "set_id")
+    side = F.struct("set_id", "n", "at", "component", "parity")
     seekers = mixed.where("component <> top").select("shingle", side.alias("a"))
     others = mixed.select("shingle", side.alias("b"), "top")
     across = seekers.join(others, "shingle").where(
-        "a.component <> b.component and (b.component = top or a.set_id > b.set_id)")
+        "a.component <> b.component and (b.component = top or a.set_id > b.set_id)").where(_suffix_filter("a", "b", percent))
     rest = _passing(across, percent).join(tried, ["a", "b"], "left_anti")
-    second = _verified(stored(rest, "pairs"), classes, docs, width, percent)
+    second = _verified(stored(rest, "pairs"), docs, width, percent)
     return connected_components(
         second.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
@@ -158,14 +171,15 @@ def _passing(pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _suffix_filter(a: str, b: str, percent: int) -> str:
+    """Condition that similar sets always meet: each hash class where one has an odd and the other an even
+    number of shingles holds at least one in which they differ."""
+    differ = " + ".join(f"bit_count({a}.parity[{k}] ^ {b}.parity[{k}])" for k in range(PARITIES // 64))
+    return f"({differ}) * {100 + percent} <= ({a}.n + {b}.n) * {100 - percent}"
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar. ``pairs`` is a stored table of ids."""
-    # Suffix filter: the sets differ by at least the difference of their counts in each hash range.
-    ranges = classes.select("set_id", "n", "ranges")
-    ends = pairs.join(ranges.toDF("a", "a_n", "a_ranges"), "a").join(ranges.toDF("b", "b_n", "b_ranges"), "b")
-    differ = F.aggregate(F.zip_with("a_ranges", "b_ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    pairs = stored(
-        ends.where(differ * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b"), "close")
     sets = stored(_sets_of(docs, pairs, width), "sets")
 
     def compare(batches):
@@ -197,10 +211,10 @@ def _sets_of(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def build(batches):
-        words, bits = WordHashes(), np.unpackbits(wanted.value)
+        bits = np.unpackbits(wanted.value)
         for batch in batches:
             out = {}
-            for found in _sets(batch.column(0), width, words):
+            for found in _sets(batch.column(0), width):
                 if len(found) and bits[(key := _set_id(found)) % (1 << 64) >> (64 - SLOT_BITS)]:
                     out[key] = found.tobytes()
             yield pa.RecordBatch.from_arrays(

@@ -7,7 +7,6 @@ space is one ``bytes.translate``, and splitting is one ``bytes.split``.
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -22,6 +21,11 @@ ALPHANUMERIC = bytes(
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = 0x9E3779B97F4A7C15
+POWERS = np.cumprod(np.full(256, _STEP, np.uint64))
+
+#: A random number for each byte; blanks count nothing.
+BYTE_VALUES = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES[32] = 0
 
 
 def split_words(text: str | None, table: bytes = SPACED) -> list[bytes]:
@@ -29,21 +33,26 @@ def split_words(text: str | None, table: bytes = SPACED) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(table).split() if text else []
 
 
-class WordHashes(dict):
-    """Word -> 64-bit hash, remembered up to ``limit`` words at a time."""
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of the words of ``text``, in order: runs of other characters than ASCII white space, A-Z lower-cased.
 
-    def __init__(self, limit: int = 500_000):
-        super().__init__()
-        self.limit = limit
+    A word's hash is a polynomial of its bytes, summed for all words of the text at once.
+    """
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").translate(SPACED), np.uint8)
+    letters = data != 32
+    starts = np.flatnonzero(letters & np.concatenate([[True], ~letters[:-1]])) if len(data) else np.zeros(0, np.int64)
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    gaps = np.diff(starts, append=len(data))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, gaps)
+    return mixed(np.add.reduceat(BYTE_VALUES[data[starts[0] :]] * _powers(int(gaps.max()))[place], starts - starts[0]))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def _powers(count: int) -> np.ndarray:
+    """At least ``count`` powers of an odd number modulo 2**64."""
+    if count <= len(POWERS):
+        return POWERS
+    return np.cumprod(np.full(count, _STEP, np.uint64))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -61,5 +70,5 @@ def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     last = len(hashes) - width + 1
     total = np.zeros(last, np.uint64)
     for k in range(width):
-        total = total * np.uint64(_STEP) + mixed(hashes[k : k + last] + np.uint64(k))
+        total = total * np.uint64(_STEP) + hashes[k : k + last]
     return mixed(total + np.uint64(width))
