@@ -2,24 +2,13 @@
 
 from __future__ import annotations
 
-import json
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+#: From the end of the last match: strings and other characters up to the next separator.
+UP_TO_SEPARATOR = r'\G((?:"(?:[^"\\]|\\.)*+"|[^",:])*+)([,:])'
 
 
-def _spaced(text):
-    if text is None:
-        return None
-    try:
-        return json.dumps(json.loads(text), ensure_ascii=False)
-    except ValueError:
-        return text
-
-
-@pandas_udf(StringType())
-def spaced_json(texts: pd.Series) -> pd.Series:
-    """Re-serialize JSON text in the log's canonical style: ``", "`` and ``": "`` separators,
-    key order kept, non-ASCII text unescaped (compact JSON from Spark gets the log's spacing)."""
-    return texts.map(_spaced)
+def spaced_json(text: Column) -> Column:
+    """Compact JSON text in the log's style: a blank after each ``,`` and ``:`` outside strings."""
+    return F.regexp_replace(text, UP_TO_SEPARATOR, "$1$2 ")

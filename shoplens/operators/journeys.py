@@ -9,10 +9,10 @@ from shoplens.functions.common import in_window, percent, top_k
 
 ARROW = " → "
 # Step labels of a journey summary, by event type.
-PURCHASE_LABEL = "\U0001F4B0 Purchase"
-CART_LABEL = "\U0001F6D2 Add to Cart"
-VIEW_LABEL = "\U0001F441\uFE0F View "
-PAGE_LABEL = "\U0001F4C4 "
+PURCHASE_LABEL = "💰 Purchase"
+CART_LABEL = "🛒 Add to Cart"
+VIEW_LABEL = "👁️ View "
+PAGE_LABEL = "📄 "
 
 
 def session_journeys(ev: DataFrame, as_of=None, days: float = 1, min_steps: int = 3) -> DataFrame:
@@ -163,10 +163,10 @@ j AS (SELECT session_id,
 SESSION_JOURNEYS_SQL = _JOURNEYS_CTE + "SELECT session_id, journey, journey_length, products_viewed, converted FROM j\n"
 
 _LABEL_SQL = """list_aggregate(list_transform({col}, lambda x: CASE
-      WHEN x.event_type = 'purchase' THEN '\U0001F4B0 Purchase'
-      WHEN x.event_type = 'add_to_cart' THEN '\U0001F6D2 Add to Cart'
-      WHEN x.event_type = 'product_view' THEN '\U0001F441\uFE0F View ' || substring(x.product_id, 1, 20)
-      ELSE '\U0001F4C4 ' || CASE WHEN x.page <> '' THEN x.page ELSE x.event_type END END), 'string_agg', ' → ')"""
+      WHEN x.event_type = 'purchase' THEN '💰 Purchase'
+      WHEN x.event_type = 'add_to_cart' THEN '🛒 Add to Cart'
+      WHEN x.event_type = 'product_view' THEN '👁️ View ' || substring(x.product_id, 1, 20)
+      ELSE '📄 ' || CASE WHEN x.page <> '' THEN x.page ELSE x.event_type END END), 'string_agg', ' → ')"""
 
 TOP_JOURNEYS_SQL = _JOURNEYS_CTE + """,
 g AS (SELECT journey, count(*) AS frequency, bool_or(converted) AS converted FROM j GROUP BY journey),

@@ -165,7 +165,7 @@ def backfill_images_random(products: DataFrame, pool: DataFrame, seed: int) -> D
     numbered = number_rows(pool.select("image_url").distinct(), [F.asc("image_url")], "_pos")
     size = pool.select("image_url").distinct().agg(F.count(F.lit(1))).scalar()
     wanted = products.where(F.col("image_url").isNull()).select(
-        "slug", (F.pmod(seeded_hash(seed, "slug"), size) + 1).alias("_pos")
+        "slug", (F.pmod(seeded_hash(seed, "slug"), F.greatest(size, F.lit(1))) + 1).alias("_pos")
     )
     return wanted.join(numbered, "_pos").select("slug", "image_url")
 
@@ -186,7 +186,7 @@ def round_robin_fill(table: DataFrame, key: str, pool: DataFrame, seed: int, tab
     )
     size = pool.agg(F.count(F.lit(1))).scalar()
     rows = table.where(F.col("image_url").isNull()).select(key).withColumn("_h", seeded_hash(seed + 1, key))
-    rows_n = number_rows(rows, [F.asc("_h"), F.asc(key)], "_rn").withColumn("_pos", F.pmod(F.col("_rn") - 1, size) + 1)
+    rows_n = number_rows(rows, [F.asc("_h"), F.asc(key)], "_rn").withColumn("_pos", F.pmod(F.col("_rn") - 1, F.greatest(size, F.lit(1))) + 1)
     return rows_n.join(pool_n.select("_pos", "image_url"), "_pos").select(
         F.lit(table_name).alias("table_name"), F.col(key).alias("key"), "image_url"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import funnels, insights, journeys, metrics, recommend
 from shoplens.plans.settings import EVENT_COUNT_SINCE, MOMENTUM_AS_OF, REPORT_AS_OF
-from shoplens.session import apply_defaults
+from shoplens.session import apply_defaults, materialize
 from shoplens.sources.tables import read_table
 
 
@@ -129,15 +129,15 @@ def product_affinities_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The six dashboard reports together -----------------------------------------------------
 
-def dashboard_reports(ev: DataFrame, as_of, momentum_as_of=None, days: float = 7) -> dict[str, DataFrame]:
-    """The dashboard's six reports over one snapshot of the log.
-
-    The lookback slice is read once and cached, so the six reports (and the
-    insights' two inner queries) scan it from memory instead of re-reading the log.
-    """
+def dashboard_snapshot(ev: DataFrame, as_of, days: float = 7) -> DataFrame:
+    """The part of the log that the six reports read: the lookback, and two days at least, which the alerts compare."""
     from shoplens.functions.common import in_window
 
-    snapshot = ev.where(in_window("event_time", as_of, days=days)).cache()
+    return ev.where(in_window("event_time", as_of, days=max(days, 2)))
+
+
+def dashboard_reports(snapshot: DataFrame, as_of, momentum_as_of=None, days: float = 7) -> dict[str, DataFrame]:
+    """The dashboard's six reports over one :func:`dashboard_snapshot`, which the caller may cache."""
     return {
         "overview": metrics.overview_stats(snapshot, as_of, days),
         "time_series": metrics.time_series(snapshot, as_of, days),
@@ -155,12 +155,16 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
+    snapshot = dashboard_snapshot(events(spark, data_dir), REPORT_AS_OF).cache()
     parts = []
-    for name, df in dashboard_reports(events(spark, data_dir), REPORT_AS_OF, MOMENTUM_AS_OF).items():
-        row = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-        parts.append(df.select(F.lit(name).alias("report"), row.alias("row")).withColumn(
-            "position", F.row_number().over(Window.orderBy("row")).cast("int")))
-    return reduce(DataFrame.unionByName, parts).select("report", "position", "row")
+    for name, df in dashboard_reports(snapshot, REPORT_AS_OF, MOMENTUM_AS_OF).items():
+        # Reports come in their own order, which this id follows.
+        rows = df.select(F.monotonically_increasing_id().alias("at"), F.to_json(F.struct(*df.columns)).alias("row"))
+        position = F.row_number().over(Window.orderBy("at")).cast("int")
+        parts.append(rows.select(F.lit(name).alias("report"), position.alias("position"), "row"))
+    result = materialize(reduce(DataFrame.unionByName, parts))
+    snapshot.unpersist()
+    return result
 
 
 # Variants of the reports -----------------------------------------------------------------

@@ -129,9 +129,13 @@ def export_generation_requests_job(spark: SparkSession, data_dir: str) -> DataFr
     return requests
 
 
+#: The catalog clones this many products at a time.
+CLONED_PRODUCTS = 130_000
+
+
 def clone_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     products = catalog_tables(spark, data_dir)["products"]
-    added = generation.clone_products(products)
+    added = generation.clone_products(products, CLONED_PRODUCTS)
     products.unionByName(added).write.parquet(f"{new_work_dir(spark, 'clones')}/products")
     return added
 

@@ -101,7 +101,7 @@ def relay_outbox(outbox_rows: DataFrame, relay_path: str, snapshot_path: str | N
     if done is not None:
         pending = pending.join(done.select("id"), "id", "left_anti")
     numbered = number_rows(pending, [F.asc_nulls_last("created_at"), F.asc("id")], "_rn")
-    relayed = outbox.outbox_to_events(numbered, run_time).join(numbered.select("id", "_rn"), "id").select(
+    relayed = outbox.outbox_to_events(numbered, run_time, "_rn").select(
         "id", *schemas.EVENT_COLUMNS,
         ((F.col("_rn") - 1) / batch_size).cast("long").alias(RELAY_BATCH),
         event_log.month_of("event_time").alias(event_log.MONTH),
