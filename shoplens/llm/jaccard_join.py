@@ -8,7 +8,7 @@ from frequent shingles, and ties are broken by hash.
 
 Texts with equal sets are one class from the start. The others are compared in two
 passes. The first compares every class with one leader for each of its prefix
-shingles, which joins most of a large group of near copies at a cost in
+shingles, the likely original of near copies, which joins most of a large group of near copies at a cost in
 proportion to its size. The second compares the remaining pairs that meet in a
 prefix and are not yet in one component, so no link between components is lost,
 and pairs within a component are never listed.
@@ -123,10 +123,13 @@ def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int
     classes = stored(profiles.where("set_id is not null").dropDuplicates(["set_id"]).select(
         "set_id", F.col("n_shingles").alias("n"), "prefix", "parity"), "classes")
     rows = classes.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
-    met = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("shingle")
-    shared = stored(rows.join(met, "shingle"), "shared")
+    met = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    found = stored(rows.join(met, "shingle"), "found")
+    # The original of many near copies has no rare changes of its own, so its prefix meets the most other sets.
+    known = found.groupBy("set_id").agg(F.sum("sets").alias("known"))
+    shared = stored(found.join(known, "set_id"), "shared")
 
-    leaders = shared.groupBy("shingle").agg(F.min(F.struct("set_id", "n", "at")).alias("b"))
+    leaders = shared.groupBy("shingle").agg(F.max(F.struct("known", "set_id", "n", "at")).alias("b"))
     near_leader = shared.select("shingle", F.struct("set_id", "n", "at").alias("a")).join(leaders, "shingle")
     tried = stored(_passing(near_leader, percent), "pairs")
     ends = classes.select("set_id", "n", "parity")
