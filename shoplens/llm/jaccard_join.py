@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.storage import documents, stored
+from shoplens.llm.storage import discard, documents, stored
 from shoplens.llm.words import shingle_hashes, word_hashes
 
 #: Counters of the frequency table: 2**COUNTER_BITS of them, in parts of PART counters.
@@ -128,6 +128,7 @@ def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int
     # The original of many near copies has no rare changes of its own, so its prefix meets the most other sets.
     known = found.groupBy("set_id").agg(F.sum("sets").alias("known"))
     shared = stored(found.join(known, "set_id"), "shared")
+    discard(found)
 
     leaders = shared.groupBy("shingle").agg(F.max(F.struct("known", "set_id", "n", "at")).alias("b"))
     near_leader = shared.select("shingle", F.struct("set_id", "n", "at").alias("a")).join(leaders, "shingle")
@@ -138,7 +139,7 @@ def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int
         .join(ends.select(F.col("set_id").alias("b"), F.struct("n", "parity").alias("y")), "b")
         .where(_suffix_filter("x", "y", percent)).select("a", "b")
     )
-    first = stored(_verified(stored(close, "close"), docs, width, percent), "links")
+    first = _verified(stored(close, "close"), docs, width, percent)
     groups = connected_components(first)
 
     # What is left: pairs that meet in a prefix and lie in different components. All but the
@@ -159,6 +160,7 @@ def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int
         "a.component <> b.component and (b.component = top or a.set_id > b.set_id)").where(_suffix_filter("a", "b", percent))
     rest = _passing(across, percent).join(tried, ["a", "b"], "left_anti")
     second = _verified(stored(rest, "pairs"), docs, width, percent)
+    discard(shared, labelled, classes)
     return connected_components(
         second.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
@@ -182,7 +184,7 @@ def _suffix_filter(a: str, b: str, percent: int) -> str:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar. ``pairs`` is a stored table of ids."""
+    """The pairs whose whole sets are similar, stored. ``pairs`` is a stored table of ids."""
     sets = stored(_sets_of(docs, pairs, width), "sets")
 
     def compare(batches):
@@ -195,10 +197,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                     links.append(i)
             yield batch.select(["a", "b"]).take(pa.array(links, pa.int64()))
 
-    return (
+    links = (
         pairs.join(sets.toDF("b", "b_set"), "b").join(sets.toDF("a", "a_set"), "a")
         .select("a", "b", "a_set", "b_set").mapInArrow(compare, "a bigint, b bigint")
     )
+    links = stored(links, "links")
+    discard(sets)
+    return links
 
 
 def _sets_of(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
@@ -249,6 +254,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     members = stored(
         profiles.select("doc_id", "n_shingles", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")), "members")
+    discard(profiles)
     heads = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("head"))
     return members.join(heads, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("component_id"))

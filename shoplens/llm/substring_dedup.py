@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.spans import SPANS, without_spans
-from shoplens.llm.storage import documents, stored
+from shoplens.llm.storage import discard, documents, stored
 from shoplens.llm.words import SPACES
 
 #: One random number for each byte value; the rolling hash has 16 bits and so sees 16 bytes.
@@ -101,10 +101,10 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     keyed = docs.select(F.struct("*").alias("doc"), "text", F.xxhash64("doc_id", "text").alias("key"))
     found = stored(keyed.select("text", "key").mapInArrow(_list_chunks, "chunk bigint, key bigint"), "chunks")
     owners = found.groupBy("chunk").agg(F.min("key").alias("owner"), F.max("key").alias("last")).where("owner < last")
-    repeats = (
+    repeats = stored(
         found.join(owners.select("chunk", "owner"), "chunk").where("key <> owner")
-        .groupBy("key").agg(F.collect_set("chunk").alias("repeats"))
-    )
+        .groupBy("key").agg(F.collect_set("chunk").alias("repeats")), "repeats")
+    discard(found)
     spans = keyed.join(repeats, "key", "left").select("doc", "text", "repeats", F.array().cast(SPANS).alias("spans"))
     return spans.mapInArrow(_find_passages(least_words), spans.select("doc", "spans").schema)
 
