@@ -28,6 +28,10 @@ TERMS = 1 << 18
 STEM = 5
 
 
+#: Chi-squared statistic that an unrelated term exceeds in one of a thousand cases.
+CHANCE = 10.83
+
+
 def word_terms(word: bytes) -> list[int]:
     """The terms of a lower-case word: its own and, for a longer word, that of its start."""
     parts = [word, word[:STEM] + b"-"] if len(word) > STEM else [word]
@@ -84,13 +88,13 @@ class ToxicityModel(NamedTuple):
 
 
 def telling_terms(rows: DataFrame, most: int) -> np.ndarray:
-    """The ``most`` hashed terms of ``rows(label, terms)`` with the largest chi-squared statistic for the label."""
+    """The ``most`` hashed terms of ``rows(label, terms)`` with the largest chi-squared statistic for the label, above chance."""
     texts, toxic = rows.select(F.count("label"), F.sum("label")).first()
     seen = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("label").alias("n"), F.sum("label").alias("hits"))
     expected = F.col("n") * F.lit((toxic or 0.0) / max(texts, 1))
     strength = (F.col("hits") - expected) ** 2 / (expected * (1 - F.col("n") / (texts + 1)))
-    found = seen.where("n >= 3").orderBy(F.desc_nulls_last(strength), "term").limit(most).toArrow()
+    found = seen.where((F.col("n") >= 3) & (strength > CHANCE)).orderBy(F.desc_nulls_last(strength), "term").limit(most).toArrow()
     return np.sort(found["term"].to_numpy())
 
 
