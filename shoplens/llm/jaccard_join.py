@@ -33,6 +33,7 @@ COUNTER_BITS = 18
 PART = 4096
 
 #: Hash classes for the suffix filter, which compares whether two sets have an odd number of shingles in each.
+#: Larger sets are compared once more with at least as many classes as they have shingles.
 PARITIES = 512
 
 #: The table that says which sets are wanted has 2**SLOT_BITS bits.
@@ -83,14 +84,15 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 def shingle_profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """For each row ``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets, null for empty ones),
-    ``prefix`` (its rarest shingles, rare first) and ``parity`` (one bit for each hash class)."""
+    ``prefix`` (its rarest shingles, rare first), ``parity`` (one bit for each hash class) and
+    ``fine_parity`` (the same for more classes, null for sets that need no more)."""
     # The order is by the magnitude of a shingle's counter and then by hash.
     magnitude = np.minimum(8 * np.log2(shingle_frequencies(docs, width) + 1), 255).astype(np.uint64) << np.uint64(56)
     frequency = docs.sparkSession.sparkContext.broadcast(magnitude)
 
     def profile(batches):
         for batch in batches:
-            rows = {"n_shingles": [], "set_id": [], "prefix": [], "parity": []}
+            rows = {"n_shingles": [], "set_id": [], "prefix": [], "parity": [], "fine_parity": []}
             for found in _sets(batch.column("text"), width):
                 n = len(found)
                 rank = frequency.value[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
@@ -101,27 +103,35 @@ def shingle_profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 rows["n_shingles"].append(n)
                 rows["set_id"].append(_set_id(found) if n else None)
                 rows["prefix"].append(first.view(np.int64))
-                odd = np.bincount((found % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
-                rows["parity"].append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                rows["parity"].append(_parity(found, PARITIES).view(np.int64))
+                rows["fine_parity"].append(_parity(found, 1 << (n - 1).bit_length()).tobytes() if n > PARITIES else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(rows["n_shingles"], pa.int64()), pa.array(rows["set_id"], pa.int64()),
                     pa.array(rows["prefix"], pa.list_(pa.int64())), pa.array(rows["parity"], pa.list_(pa.int64())),
+                    pa.array(rows["fine_parity"], pa.binary()),
                 ],
                 names=["doc_id", *rows],
             )
 
-    schema = "doc_id bigint, n_shingles bigint, set_id bigint, prefix array<bigint>, parity array<bigint>"
+    schema = (
+        "doc_id bigint, n_shingles bigint, set_id bigint, prefix array<bigint>, parity array<bigint>, fine_parity binary")
     return docs.select("doc_id", "text").mapInArrow(profile, schema)
 
 
+def _parity(found: np.ndarray, classes: int) -> np.ndarray:
+    """One bit for each of ``classes`` hash classes: whether ``found`` has an odd number of shingles in it."""
+    odd = np.bincount((found % np.uint64(classes)).astype(np.int64), minlength=classes) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
 def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(set_id, component)`` of every set that is similar to another one.
 
     ``profiles`` is a stored result of :func:`shingle_profiles` for ``docs``.
     """
     classes = stored(profiles.where("set_id is not null").dropDuplicates(["set_id"]).select(
-        "set_id", F.col("n_shingles").alias("n"), "prefix", "parity"), "classes")
+        "set_id", F.col("n_shingles").alias("n"), "prefix", "parity", "fine_parity"), "classes")
     rows = classes.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
     met = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     found = stored(rows.join(met, "shingle"), "found")
@@ -139,7 +149,7 @@ def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int
         .join(ends.select(F.col("set_id").alias("b"), F.struct("n", "parity").alias("y")), "b")
         .where(_suffix_filter("x", "y", percent)).select("a", "b")
     )
-    first = _verified(stored(close, "close"), docs, width, percent)
+    first = _verified(_close(close, classes, percent), docs, width, percent)
     groups = connected_components(first)
 
     # What is left: pairs that meet in a prefix and lie in different components. All but the
@@ -159,7 +169,7 @@ def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int
     across = seekers.join(others, "shingle").where(
         "a.component <> b.component and (b.component = top or a.set_id > b.set_id)").where(_suffix_filter("a", "b", percent))
     rest = _passing(across, percent).join(tried, ["a", "b"], "left_anti")
-    second = _verified(stored(rest, "pairs"), docs, width, percent)
+    second = _verified(_close(rest, classes, percent), docs, width, percent)
     discard(shared, labelled, classes)
     return connected_components(
         second.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
@@ -183,6 +193,31 @@ def _suffix_filter(a: str, b: str, percent: int) -> str:
     return f"({differ}) * {100 + percent} <= ({a}.n + {b}.n) * {100 - percent}"
 
 
+def _close(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that also pass the suffix filter on ``fine_parity``, stored; without it long sets all pass."""
+    fine = classes.select("set_id", F.struct("n", "fine_parity").alias("fine"))
+
+    def compare(batches):
+        for batch in batches:
+            near = []
+            for i, (a, b) in enumerate(zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())):
+                if a["fine_parity"] and b["fine_parity"]:
+                    x, y = (np.frombuffer(side["fine_parity"], np.uint8) for side in (a, b))
+                    shared = min(len(x), len(y))  # the classes of the shorter one are unions of the longer one's
+                    x, y = (np.bitwise_xor.reduce(v.reshape(-1, shared)) for v in (x, y))
+                    differ = int(np.bitwise_count(x ^ y).sum())
+                    if differ * (100 + percent) > (a["n"] + b["n"]) * (100 - percent):
+                        continue
+                near.append(i)
+            yield batch.select(["a", "b"]).take(pa.array(near, pa.int64()))
+
+    pairs = stored(pairs, "pairs")
+    sides = pairs.join(fine.toDF("a", "x"), "a").join(fine.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    near = stored(sides.mapInArrow(compare, "a bigint, b bigint"), "close")
+    discard(pairs)
+    return near
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar, stored. ``pairs`` is a stored table of ids."""
     sets = stored(_sets_of(docs, pairs, width), "sets")
