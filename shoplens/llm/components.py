@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     both = stored(
         links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links"
     )
-    state = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("at")), "labels")
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("at")), "labels")
+    state = labels
     while True:
         seen = both.join(state.select(F.col("node").alias("b"), F.col("at").alias("near")), "b")
         lowest = seen.groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
@@ -41,6 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             "labels",
         )
         changed = moved.where("at <> before").limit(1).count()
-        state = moved.select("node", "at")
+        discard(after, labels)
+        labels, state = moved, moved.select("node", "at")
         if not changed:
+            discard(both)
             return state.select("node", F.col("at").alias("component"))

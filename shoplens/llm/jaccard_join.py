@@ -125,13 +125,12 @@ def _parity(found: np.ndarray, classes: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8))
 
 
-def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def jaccard_links(classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(set_id, component)`` of every set that is similar to another one.
 
-    ``profiles`` is a stored result of :func:`shingle_profiles` for ``docs``.
+    ``classes`` is a stored table with one row of :func:`shingle_profiles` for each set of ``docs``.
     """
-    classes = stored(profiles.where("set_id is not null").dropDuplicates(["set_id"]).select(
-        "set_id", F.col("n_shingles").alias("n"), "prefix", "parity", "fine_parity"), "classes")
+    classes = classes.withColumnRenamed("n_shingles", "n")
     rows = classes.select("set_id", "n", F.posexplode("prefix").alias("at", "shingle"))
     met = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     found = stored(rows.join(met, "shingle"), "found")
@@ -170,7 +169,7 @@ def jaccard_links(profiles: DataFrame, docs: DataFrame, width: int, percent: int
         "a.component <> b.component and (b.component = top or a.set_id > b.set_id)").where(_suffix_filter("a", "b", percent))
     rest = _passing(across, percent).join(tried, ["a", "b"], "left_anti")
     second = _verified(_close(rest, classes, percent), docs, width, percent)
-    discard(shared, labelled, classes)
+    discard(shared, labelled)
     return connected_components(
         second.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
@@ -285,11 +284,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     docs = docs.select("doc_id", "text")
     profiles = stored(shingle_profiles(docs, width, percent), "profiles")
-    groups = stored(jaccard_links(profiles, docs, width, percent), "groups")
+    classes = stored(
+        profiles.where("set_id is not null").drop("doc_id").dropDuplicates(["set_id"]), "classes")
+    sizes = stored(profiles.select("doc_id", "n_shingles", "set_id"), "sizes")
+    discard(profiles)
+    groups = stored(jaccard_links(classes, docs, width, percent), "groups")
+    discard(classes)
     members = stored(
-        profiles.select("doc_id", "n_shingles", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        sizes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")), "members")
-    discard(profiles)
+    discard(sizes, groups)
     heads = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("head"))
     return members.join(heads, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("component_id"))
