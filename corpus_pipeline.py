@@ -14,7 +14,7 @@ from shoplens.llm.decontamination import decontaminated
 from shoplens.llm.jaccard_join import one_of_each_group
 from shoplens.llm.quality_rules import learned_quality, with_quality
 from shoplens.llm.source_mix import mixed_documents
-from shoplens.llm.storage import documents, stored
+from shoplens.llm.storage import discard, documents, stored
 from shoplens.llm.substring_dedup import without_repeats
 
 #: Documents with a lower quality score are rejected.
@@ -57,8 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
-    docs = documents(spark, data_dir)
+    """Apply all stages to the documents of a data folder. What a stage kept is deleted once the next has ended."""
+    source = docs = documents(spark, data_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        kept = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        if docs is not source:
+            discard(docs)
+        docs = kept
     return docs
