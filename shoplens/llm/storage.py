@@ -11,16 +11,24 @@ from shoplens.session import new_work_dir, ship_package
 #: Where :func:`stored` wrote each table.
 _PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+#: Makes Spark delete the shuffle files of a query when it ends, not when its driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and continue from that copy.
 
     The copy cuts the lineage, is compressed, lets later reads pick columns, and
-    outlives lost executors.
+    outlives lost executors. The shuffle files that led to it are deleted at once.
     """
     spark = df.sparkSession
     path = f"{new_work_dir(spark, name)}/data"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     table = spark.read.schema(df.schema).parquet(path)
     _PATHS[table] = path
     return table
