@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import funnels, insights, journeys, metrics, recommend
+from shoplens.operators import cohorts, funnels, insights, journeys, metrics, recommend
 from shoplens.plans.settings import EVENT_COUNT_SINCE, MOMENTUM_AS_OF, REPORT_AS_OF
 from shoplens.session import apply_defaults, materialize
 from shoplens.sources.tables import read_table
@@ -179,6 +179,16 @@ def top_added_to_cart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.top_products(events(spark, data_dir), REPORT_AS_OF, event_type="add_to_cart")
 
 
+def top_products_by_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most purchase revenue in the last seven days."""
+    return metrics.top_products_by_revenue(events(spark, data_dir), REPORT_AS_OF)
+
+
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohorts of users and how many of them return in each later week."""
+    return cohorts.cohort_retention(events(spark, data_dir))
+
+
 def window_funnel_stage_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered funnel report counting sessions at exactly each level."""
     levels = funnels.window_funnel_levels(events(spark, data_dir), REPORT_AS_OF)

@@ -1,6 +1,6 @@
 import pytest
 
-from shoplens.operators import metrics
+from shoplens.operators import cohorts, metrics
 from shoplens.plans import dashboard
 from tests.oracle import check, duck
 
@@ -20,6 +20,8 @@ def con(sf001):
         (dashboard.product_momentum_job, metrics.PRODUCT_MOMENTUM_SQL),
         (dashboard.event_count_job, metrics.EVENT_COUNT_SQL),
         (dashboard.session_funnel_job, metrics.SESSION_FUNNEL_SQL),
+        (dashboard.top_products_by_revenue_job, metrics.TOP_PRODUCTS_BY_REVENUE_SQL),
+        (dashboard.cohort_retention_job, cohorts.COHORT_RETENTION_SQL),
     ],
 )
 def test_report_matches_sql(spark, sf001, con, job, sql):
