@@ -6,13 +6,15 @@ links. The ratios are smoothed with a Gaussian, so that a short paragraph betwee
 long ones counts with them, and a threshold splits them into content and the rest.
 The content lines select a region: the innermost element that holds nearly all of their
 text. All lines of the region belong to the article, except those in elements that
-say by name that they are something else.
+say by name that they are something else. A form or a named element that holds most of
+the page's prose stands around the article, not beside it, and counts like any other.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +34,26 @@ HOLDERS = frozenset(
     "article aside blockquote body button details dialog div dl fieldset figure footer form head header html li main menu nav noscript "
     "object ol script section select style svg table td template textarea title tr ul iframe".split())
 
-#: Elements that are never part of an article's text.
-OUTSIDE = frozenset(
-    "aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split())
+#: Elements whose text is never an article's.
+HIDDEN = frozenset("button head iframe noscript object script select style svg template textarea title".split())
 
-#: Words in class, id or role that name a part of the page beside the article.
+#: Elements beside an article, or, for a form, perhaps around it.
+OUTSIDE = frozenset("aside dialog footer form header menu nav".split())
+
+#: Elements that can stand in a head; any other one ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+
+#: Words in class, id or role that name a part of the page beside the article. "has-sidebar" and "no-sidebar" don't name one.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|comment-list|complementary|consent|contentinfo|"
+    r"(?:^|(?<!\bhas)(?<!\bno)(?<!\bwith)[\s_-])(ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|comment-list|complementary|consent|contentinfo|"
     r"cookies?|disqus|footer|form|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|popup|"
     r"promo|promoted|promotion|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|"
     r"toolbar|widget)(?=$|[\s_-])", re.IGNORECASE)
 
+#: Those of them whose parts can hold more prose than the article.
+LONG_ASIDES = frozenset(
+    "comment comments comment-list complementary consent contentinfo cookie cookies disqus footer notice notices related replies respond".split())
+
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -55,39 +66,76 @@ SMOOTHING = 1.5
 REGION_SHARE = 0.9
 
 
+class Line(NamedTuple):
+    """A line of a page, its number of tags, the numbers of the elements around it, and its characters outside links."""
+
+    text: str
+    tags: int
+    around: tuple[int, ...]
+    prose: int
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, and the elements around it."""
+    """Collects the lines of a page that can be read, and which elements are beside the article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.around: list[tuple[str, int, bool]] = []  # name, number of the element, beside the article
+        self.around: list[tuple[str, int]] = [("", 0)]  # name and number of the element
         self.elements = 0
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.hidden: set[int] = set()
+        self.beside: dict[int, bool] = {}  # whether the element may turn out to hold the article
+        self.articles: list[tuple[int, ...]] = []  # for each article element, the numbers of those around it
+        self.joined: set[int] = set()  # elements around or in an article element
+        self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.tags = 0
+        self.tags = self.linked = 0
+        self.in_link = False
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
-        if text:
-            beside = any(aside for _, _, aside in self.around)
-            self.lines.append((text, self.tags, tuple(number for _, number, _ in self.around), beside))
+        around = tuple(number for _, number in self.around)
+        if text and self.hidden.isdisjoint(around):
+            self.lines.append(Line(text, self.tags, around, max(0, len(text) - self.linked)))
         if text or self.parts:
-            self.tags = 0
+            self.tags = self.linked = 0
         self.parts = []
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS or tag in HOLDERS:
             self.end_line()
+        if self.around[-1][0] == "head" and tag not in IN_HEAD:
+            self.around.pop()
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
+        elif tag == "a":
+            self.in_link = any(key == "href" for key, _ in attrs)
+        elif tag == "h1":
+            self.beside.update((number, True) for _, number in self.around if number in self.beside)
         if tag in HOLDERS:
-            self.elements += 1
+            self.hold(tag, attrs)
+
+    def hold(self, tag, attrs) -> None:
+        """Go into an element, and tell whether it is beside the article."""
+        self.elements += 1
+        if tag == "main" or ("role", "main") in attrs:
+            for _, number in self.around:
+                self.beside.pop(number, None)
+        elif tag in HIDDEN:
+            self.hidden.add(self.elements)
+        elif tag not in ("html", "body", "article"):
             names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
-            named = tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names))
+            words = {word.lower() for word in ASIDE_NAMES.findall(names)}
             # The header of an article holds its headline.
-            in_article = tag == "header" and any(name in ("article", "main") for name, _, _ in self.around)
-            self.around.append((tag, self.elements, named or tag in OUTSIDE and not in_article))
+            in_article = tag == "header" and any(name in ("article", "main") for name, _ in self.around)
+            if words or tag in OUTSIDE and not in_article:
+                self.beside[self.elements] = words.isdisjoint(LONG_ASIDES) and (tag == "form" or tag not in OUTSIDE)
+        if tag == "article":
+            self.articles.append(tuple(number for _, number in self.around))
+            self.joined.update(self.articles[-1])
+        elif any(name == "article" for name, _ in self.around):
+            self.joined.add(self.elements)
+        self.around.append((tag, self.elements))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -98,14 +146,34 @@ class PageLines(HTMLParser):
         if tag in BLOCKS or tag in HOLDERS:
             self.end_line()
         self.tags += 1
+        if tag == "a":
+            self.in_link = False
         if tag in HOLDERS:
-            for at in range(len(self.around) - 1, -1, -1):
+            for at in range(len(self.around) - 1, 0, -1):
                 if self.around[at][0] == tag:
                     del self.around[at:]
                     break
 
     def handle_data(self, data):
         self.parts.append(data)
+        if self.in_link:
+            self.linked += len(data)
+
+    def lines_beside(self) -> list[bool]:
+        """For each line, whether it is beside the article.
+
+        Elements with at least half of the page's prose are not, unless an article element stands apart from them.
+        """
+        held: dict[int, int] = {}
+        for line in self.lines:
+            if all(self.beside.get(number, True) for number in line.around):
+                for number in line.around:
+                    held[number] = held.get(number, 0) + line.prose
+        large = {number for number in self.beside if 2 * held.get(number, 0) >= max(1, held.get(0, 0))}
+        if any(self.beside.keys().isdisjoint(around) for around in self.articles):
+            large &= self.joined
+        beside = self.beside.keys() - large
+        return [not beside.isdisjoint(line.around) for line in self.lines]
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -123,18 +191,18 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [line for line in page.lines if not line[3]]
+    lines = [line for line, beside in zip(page.lines, page.lines_beside()) if not beside]
     if not lines:
         return ""
-    sizes = np.array([len(text) for text, *_ in lines], float)
-    content = content_lines(sizes / np.array([max(1, tags) for _, tags, *_ in lines]))
+    sizes = np.array([len(line.text) for line in lines], float)
+    content = content_lines(sizes / np.array([max(1, line.tags) for line in lines]))
     held: dict[int, float] = {}
-    for size, (_, _, around, _) in zip(sizes[content], (line for line, good in zip(lines, content) if good)):
-        for number in around:
-            held[number] = held.get(number, 0) + size
+    for line, good in zip(lines, content):
+        for number in line.around if good else ():
+            held[number] = held.get(number, 0) + len(line.text)
     # Elements are numbered from the outside to the inside.
-    region = max((number for number, size in held.items() if size >= REGION_SHARE * sizes[content].sum()), default=None)
-    return "\n\n".join(text for text, _, around, _ in lines if region is None or region in around)
+    region = max((number for number, size in held.items() if size >= REGION_SHARE * sizes[content].sum()), default=0)
+    return "\n\n".join(line.text for line in lines if region in line.around)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
