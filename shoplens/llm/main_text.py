@@ -5,7 +5,8 @@ has a text-to-tag ratio, which is high for prose and low for menus and lists of
 links. The ratios are smoothed with a Gaussian, so that a short paragraph between
 long ones counts with them, and a threshold splits them into content and the rest.
 The content lines select a region: the innermost element that holds nearly all of their
-text. All lines of the region belong to the article, except those in elements that
+text, widened to the article around it, so that a headline or an introduction outside a long
+quotation stays. All lines of the region belong to the article, except those in elements that
 say by name that they are something else. A form or a named element that holds most of
 the page's prose stands around the article, not beside it, and counts like any other.
 """
@@ -54,6 +55,9 @@ ASIDE_NAMES = re.compile(
 LONG_ASIDES = frozenset(
     "comment comments comment-list complementary consent contentinfo cookie cookies disqus footer notice notices related replies respond".split())
 
+#: Elements that are only a part of the text around them, however long they are.
+PIECES = frozenset("blockquote details dl figure li ol section table tr ul".split())
+
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -82,6 +86,8 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.around: list[tuple[str, int]] = [("", 0)]  # name and number of the element
         self.elements = 0
+        self.names = [""]  # by number
+        self.headed: list[tuple[int, ...]] = []  # for each main headline, the numbers of the elements around it
         self.hidden: set[int] = set()
         self.beside: dict[int, bool] = {}  # whether the element may turn out to hold the article
         self.articles: list[tuple[int, ...]] = []  # for each article element, the numbers of those around it
@@ -111,6 +117,7 @@ class PageLines(HTMLParser):
         elif tag == "a":
             self.in_link = any(key == "href" for key, _ in attrs)
         elif tag == "h1":
+            self.headed.append(tuple(number for _, number in self.around))
             self.beside.update((number, True) for _, number in self.around if number in self.beside)
         if tag in HOLDERS:
             self.hold(tag, attrs)
@@ -118,6 +125,7 @@ class PageLines(HTMLParser):
     def hold(self, tag, attrs) -> None:
         """Go into an element, and tell whether it is beside the article."""
         self.elements += 1
+        self.names.append(tag)
         if tag == "main" or ("role", "main") in attrs:
             for _, number in self.around:
                 self.beside.pop(number, None)
@@ -185,13 +193,35 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= smooth.mean() / 2
 
 
+def widened(region: int, page: PageLines, beside: list[bool]) -> int:
+    """The element around ``region`` that holds the whole article.
+
+    That is the nearest article or main element, or a main element around it if only that one holds the headline. On pages
+    without them it is the outermost element that adds no lines beside the article to the one with the region and its headline.
+    """
+    around = next(line.around for line in page.lines if region in line.around)
+    outward = around[around.index(region) :: -1]
+    apart = {number for line, aside in zip(page.lines, beside) if aside for number in line.around} - {
+        number for line, aside in zip(page.lines, beside) if not aside for number in line.around}
+    headed = {number for numbers in page.headed if apart.isdisjoint(numbers) for number in numbers}
+    named = [number for number in outward if page.names[number] in ("article", "main")]
+    if named:
+        return next((number for number in named if number in headed), named[0])
+    region = next(number for number in outward if page.names[number] not in PIECES)
+    region = next((number for number in outward if number in headed and number <= region), region)
+    asides = [sum(aside and number in line.around for line, aside in zip(page.lines, beside)) for number in outward]
+    least = asides[outward.index(region)]
+    return min(number for number, count in zip(outward, asides) if count <= least)
+
+
 def main_text(html: str | None) -> str:
     """The article in ``html``: its blocks in order, parted by an empty line. Empty for null and for pages without text."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [line for line, beside in zip(page.lines, page.lines_beside()) if not beside]
+    beside = page.lines_beside()
+    lines = [line for line, aside in zip(page.lines, beside) if not aside]
     if not lines:
         return ""
     sizes = np.array([len(line.text) for line in lines], float)
@@ -202,6 +232,7 @@ def main_text(html: str | None) -> str:
             held[number] = held.get(number, 0) + len(line.text)
     # Elements are numbered from the outside to the inside.
     region = max((number for number, size in held.items() if size >= REGION_SHARE * sizes[content].sum()), default=0)
+    region = widened(region, page, beside)
     return "\n\n".join(line.text for line in lines if region in line.around)
 
 
