@@ -13,14 +13,28 @@ import hashlib
 import html
 import re
 import uuid
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import ship_package
+
 VERSION = "WARC/1.0\r\n"
 RECORD_END = "\r\n\r\n"
 
+#: How the first line of a record begins in all versions, and the line end before it.
+ANY_VERSION = b"WARC/1."
+LINE_END = b"\r\n"
+
+#: No row can hold more.
+MOST_BYTES = (1 << 31) - 1
+
+LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)[ \t]*(?:\r\n|$)", re.I)
+
 UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|head|noscript|template)\b.*?(?:</\1\s*>|$)", re.I | re.S)
 BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|"
@@ -104,15 +118,62 @@ def derived_records(records: DataFrame) -> DataFrame:
     return records.select("record").mapInArrow(derive, DERIVED)
 
 
+def record_size(record: bytes) -> int:
+    """Size of a record by its own Content-Length, without the empty lines that end it; 0 where there is none."""
+    head, gap, _ = record.partition(b"\r\n\r\n")
+    length = LENGTH.search(head) if gap and head.startswith(ANY_VERSION) else None
+    return len(head) + len(gap) + int(length[1]) if length else 0
+
+
+def whole_records(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The records of an archive that was cut before each line that looks like a record's first.
+
+    A record that is shorter than its Content-Length is joined with the pieces after it, if
+    one of them ends where the record should. Otherwise it is damaged and stays as it is.
+    """
+    held: deque[bytes] = deque()
+    total = 0
+    for piece in chain(pieces, [None]):
+        if piece is not None:
+            held.append(piece)
+            total += len(piece)
+        while held:
+            size = record_size(held[0])
+            if total < size <= MOST_BYTES and piece is not None:
+                break
+            taken = reached = 0
+            while reached < size and taken < len(held):
+                reached += len(held[taken])
+                taken += 1
+            record = b"".join(islice(held, taken)) if size <= reached else b""
+            if not record or record[size:].strip(LINE_END):
+                taken, record = 1, held[0]
+            for _ in range(taken):
+                total -= len(held.popleft())
+            yield record[:size] + RECORD_END.encode() if 0 < size <= len(record) else record
+
+
+def _join_pieces(batches):
+    rows = ((row["file"], row["start"], row["value"]) for batch in batches for part in range(0, len(batch), 500)
+            for row in batch.slice(part, 500).to_pylist())
+    for (_, start), part in groupby(rows, key=lambda row: row[:2]):
+        # Only a file's first record has no line end before it, so that its first line is still whole.
+        pieces = ((b"" if start == 0 and at == 0 else ANY_VERSION) + value + LINE_END for at, (_, _, value) in enumerate(part))
+        for record in whole_records(pieces):
+            if record.strip():
+                yield pa.RecordBatch.from_pydict({"record": pa.array([record], pa.binary())})
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of WARC files, plain or compressed, as ``record binary``; large plain files are read in parts.
+    """The records of WARC files of version 1.0 or 1.1, plain or compressed, as ``record binary``; large plain files are read in parts.
 
-    Files are split where a record's first line stands. A page that holds that very line is
-    cut there, which its length then shows.
+    Files are cut where a line begins like a record's first. Where a page holds such a line, its
+    pieces are joined again by the record's length, unless two parts of a file meet at that very line.
     """
-    records = spark.read.text(path, lineSep=VERSION).where(F.length("value") > 0)
-    return records.select(F.encode(F.lit(VERSION), "utf-8").alias("version"), F.col("value").cast("binary").alias("rest")).select(
-        F.concat("version", "rest").alias("record"))
+    ship_package(spark)
+    pieces = spark.read.text(path, lineSep=(LINE_END + ANY_VERSION).decode()).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("value"))
+    return pieces.mapInArrow(_join_pieces, "record binary")
 
 
 def write_warc(derived: DataFrame, path: str) -> None:
