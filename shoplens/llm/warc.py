@@ -35,7 +35,10 @@ MOST_BYTES = (1 << 31) - 1
 
 LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)[ \t]*(?:\r\n|$)", re.I)
 
-UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|head|noscript|template)\b.*?(?:</\1\s*>|$)", re.I | re.S)
+UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|title|noscript|template)\b.*?(?:</\1\s*>|$)", re.I | re.S)
+
+#: What else a head holds. Its end tag may be left out, and the body's start tag too; then nothing but tags is left in it.
+HEAD = re.compile(r"<head\b.*?(?:</head\s*>|(?=<body\b))", re.I | re.S)
 BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|"
     r"option|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
@@ -47,7 +50,7 @@ DERIVED = "record_id string, warc_type string, refers_to string, target_uri stri
 
 def plain_text(page: str) -> str:
     """All visible text of a page, one block on each line."""
-    text = BREAK.sub("\n", UNSEEN.sub(" ", page).replace("\n", " "))
+    text = BREAK.sub("\n", HEAD.sub(" ", UNSEEN.sub(" ", page), count=1).replace("\n", " "))
     lines = (BLANKS.sub(" ", line).strip() for line in html.unescape(TAG.sub("", text)).split("\n"))
     return "\n".join(line for line in lines if line)
 
