@@ -2,13 +2,16 @@
 
 A gear hash rolls over the bytes of a text. Where it meets a condition at the start
 of a word, a chunk begins; so chunk borders depend on the nearby text alone, and a
-passage is cut alike wherever it stands. Chunks are compared by digest. The
-document with the smallest key keeps a chunk; elsewhere it is a repeat. Runs of
-repeats of enough words are removed, so common phrases stay.
+passage is cut alike wherever it stands. Neighbouring chunks that together have
+enough words form a window, and windows are compared by digest. The document with the
+smallest key keeps a window; elsewhere it is a repeat and is removed. So all that is removed
+stands in another document in the same order, and common phrases stay.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.spans import SPANS, without_spans
 from shoplens.llm.storage import discard, documents, stored
-from shoplens.llm.words import SPACES
+from shoplens.llm.words import SPACES, mixed
 
 #: One random number for each byte value; the rolling hash has 16 bits and so sees 16 bytes.
 GEAR = np.random.default_rng(20).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -29,6 +32,10 @@ CUT_BELOW = (1 << 16) // 3
 #: Words that a chunk has at least.
 LEAST_WORDS = 3
 
+#: An odd number, whose powers tell the places of chunks in a window apart, and its inverse modulo 2**64.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
+
 
 def chunk_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First bytes of the chunks of a text, and of its words."""
@@ -46,21 +53,48 @@ def chunk_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(chosen)[: len(words)], words
 
 
-def chunks(text: str | None) -> tuple[list[int], np.ndarray, np.ndarray, bytes]:
-    """Digests of a text's chunks, the word at which each begins, the words' first bytes, and the text's bytes."""
+class Windows(NamedTuple):
+    """Digests of a text's windows, the words at which each begins and ends, the words' first bytes, and the text's bytes."""
+
+    digests: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+    words: np.ndarray
+    data: bytes
+
+
+def windows(text: str | None, least: int) -> Windows:
+    """The shortest runs of chunks with ``least`` words from each chunk on, and up to each chunk.
+
+    Both are needed for a shared passage to be covered from its first chunk to its last.
+    """
     data = (text or "").encode("utf-8", "surrogatepass")
     begins, words = chunk_bounds(np.frombuffer(data, np.uint8))
+    if len(words) < least:
+        return Windows(np.zeros(0, np.int64), words[:0], words[:0], words, data)
     at = [*words[begins].tolist(), len(data)]
-    digest = xxhash.xxh3_64_intdigest
-    return [digest(data[a:b].rstrip()) - (1 << 63) for a, b in zip(at, at[1:])], begins, words, data
-
+    chunks = np.array([xxhash.xxh3_64_intdigest(data[a:b].rstrip()) for a, b in zip(at, at[1:])], np.uint64)
+    borders = np.append(begins, len(words))
+    stop = np.searchsorted(borders, begins + least)
+    start = np.searchsorted(borders, borders[1:] - least, "right") - 1
+    size = len(borders)
+    pairs = np.unique(np.concatenate([
+        (np.arange(size - 1) * size + stop)[stop < size], (start * size + np.arange(1, size))[start >= 0]]))
+    first, last = pairs // size, pairs % size
+    # A window's digest is a polynomial of its chunks' digests: a difference of two sums, shifted to the text's start.
+    sums = np.append(np.uint64(0), np.cumsum(chunks * np.cumprod(np.full(len(chunks), FACTOR))))
+    digests = mixed((sums[last] - sums[first]) * np.cumprod(np.full(len(chunks), INVERSE))[first])
+    return Windows(digests.view(np.int64), borders[first], borders[last], words, data)
+
+
+def _list_windows(least: int):
+    def list_windows(batches):
+        for batch in batches:
+            found = [np.unique(windows(text.as_py(), least).digests) for text in batch.column("text")]
+            keys = np.repeat(batch.column("key").to_numpy(), [len(x) for x in found])
+            yield pa.RecordBatch.from_pydict({"window": np.concatenate([np.zeros(0, np.int64), *found]), "key": keys})
 
-def _list_chunks(batches):
-    for batch in batches:
-        found = [np.array(list(set(chunks(text.as_py())[0])), np.int64) for text in batch.column("text")]
-        sizes = [len(x) for x in found]
-        keys = np.repeat(batch.column("key").to_numpy(), sizes)
-        yield pa.RecordBatch.from_pydict({"chunk": np.concatenate([np.zeros(0, np.int64), *found]), "key": keys})
+    return list_windows
 
 
 def _find_passages(least: int):
@@ -68,27 +102,29 @@ def _find_passages(least: int):
         for batch in batches:
             spans = []
             for text, repeats in zip(batch.column("text"), batch.column("repeats")):
-                spans.append(passages(text.as_py(), set(repeats.as_py()), least) if repeats.is_valid else [])
+                spans.append(passages(text.as_py(), repeats.values.to_numpy(), least) if repeats.is_valid else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array(spans, batch.schema.field("spans").type)], names=["doc", "spans"])
 
     return find
 
 
-def passages(text: str, repeats: set[int], least: int) -> list[dict[str, int]]:
-    """Runs of chunks in ``repeats`` of at least ``least`` words, as code points of ``text``."""
-    digests, begins, words, data = chunks(text)
-    ends = [*begins.tolist()[1:], len(words)]
-    spans, first = [], None
-    for digest, begin, end in zip([*digests, None], [*begins.tolist(), len(words)], [*ends, 0]):
-        if digest in repeats:
-            first = begin if first is None else first
-        elif first is not None:
-            if begin - first >= least:
-                stop = words[begin] if begin < len(words) else len(data)
-                start = len(data[: words[first]].decode("utf-8", "surrogatepass"))
-                spans.append({"start": start, "stop": start + len(data[words[first] : stop].decode("utf-8", "surrogatepass"))})
-            first = None
+def passages(text: str, repeats: np.ndarray, least: int) -> list[dict[str, int]]:
+    """What the windows in ``repeats`` cover, as code points of ``text``."""
+    digests, begins, ends, words, data = windows(text, least)
+    hit = np.isin(digests, repeats)
+    runs: list[list[int]] = []
+    for begin, end in zip(begins[hit].tolist(), ends[hit].tolist()):
+        if runs and begin <= runs[-1][1]:
+            runs[-1][1] = max(end, runs[-1][1])
+        else:
+            runs.append([begin, end])
+    spans, seen, length = [], 0, 0
+    for begin, end in runs:
+        start, stop = int(words[begin]), int(words[end]) if end < len(words) else len(data)
+        length += len(data[seen:start].decode("utf-8", "surrogatepass"))
+        spans.append({"start": length, "stop": length + len(data[start:stop].decode("utf-8", "surrogatepass"))})
+        seen, length = stop, spans[-1]["stop"]
     return spans
 
 
@@ -99,11 +135,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     ``doc_id`` and ``text`` count as one document. Null and empty texts have no passages.
     """
     keyed = docs.select(F.struct("*").alias("doc"), "text", F.xxhash64("doc_id", "text").alias("key"))
-    found = stored(keyed.select("text", "key").mapInArrow(_list_chunks, "chunk bigint, key bigint"), "chunks")
-    owners = found.groupBy("chunk").agg(F.min("key").alias("owner"), F.max("key").alias("last")).where("owner < last")
+    found = stored(keyed.select("text", "key").mapInArrow(_list_windows(least_words), "window bigint, key bigint"), "windows")
+    owners = found.groupBy("window").agg(F.min("key").alias("owner"), F.max("key").alias("last")).where("owner < last")
     repeats = stored(
-        found.join(owners.select("chunk", "owner"), "chunk").where("key <> owner")
-        .groupBy("key").agg(F.collect_set("chunk").alias("repeats")), "repeats")
+        found.join(owners.select("window", "owner"), "window").where("key <> owner")
+        .groupBy("key").agg(F.collect_set("window").alias("repeats")), "repeats")
     discard(found)
     spans = keyed.join(repeats, "key", "left").select("doc", "text", "repeats", F.array().cast(SPANS).alias("spans"))
     return spans.mapInArrow(_find_passages(least_words), spans.select("doc", "spans").schema)
