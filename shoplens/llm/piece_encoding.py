@@ -28,29 +28,48 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
 #: Words of up to so many characters are remembered, and so many words and pairs of pieces at most.
-REMEMBERED_LENGTH, REMEMBERED = 40, 500_000
+REMEMBERED_LENGTH, REMEMBERED = 40, 250_000
 
 #: The score of a merge that does not happen.
 NEVER = float("-inf")
 
 
-def model_bytes(path: str | None = None) -> bytes:
-    """The model file at ``path``, by default the one in the folder that TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
+def model_bytes(folder: str | None = None, name: str = MODEL_FILE) -> bytes:
+    """A model file of ``folder``, by default the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
-class PieceEncoder:
-    """Encodes and decodes like the model's own processor, without begin or end ids."""
+class PieceDecoder:
+    """Decodes like the model's own processor."""
 
     def __init__(self, model: bytes):
         self.processor = SentencePieceProcessor(model_proto=model)
         ids = range(self.processor.vocab_size())
         self.texts = [self.processor.id_to_piece(i) for i in ids]
-        whole = [i for i in ids if not (self.processor.is_byte(i) or self.processor.is_control(i) or self.processor.is_unknown(i))]
-        self.ids = {self.texts[i]: i for i in whole}
-        self.scores = {self.texts[i]: self.processor.get_score(i) for i in whole}
         self.byte_ids = {int(self.texts[i][3:5], 16): i for i in ids if self.processor.is_byte(i)}
+        self.special = np.array([self.processor.is_control(i) or self.processor.is_unknown(i) for i in ids])
+        self.bytes = [text.replace(SPACE, " ").encode() for text in self.texts]
+        for byte, i in self.byte_ids.items():
+            self.bytes[i] = bytes([byte])
+
+    def decode(self, ids: np.ndarray | None) -> str:
+        """The text of ``ids``, without the blank that encoding puts first; a byte that is no part of a character becomes U+FFFD."""
+        if ids is None or not len(ids):
+            return ""
+        if self.special[ids].any():  # pieces that no text is encoded to
+            return self.processor.decode(ids.tolist())
+        data = b"".join(map(self.bytes.__getitem__, ids.tolist()))
+        return data[self.texts[ids[0]].startswith(SPACE) :].decode("utf-8", "single-replacement")
+
+
+class PieceEncoder(PieceDecoder):
+    """Encodes like the model's own processor, without begin or end ids."""
+
+    def __init__(self, model: bytes):
+        super().__init__(model)
+        self.ids = {text: i for i, text in enumerate(self.texts) if not (self.special[i] or self.processor.is_byte(i))}
+        self.scores = {piece: self.processor.get_score(i) for piece, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             if len(piece) > 1:  # single characters need no search and would slow it down
@@ -65,10 +84,6 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.borders: dict[tuple[str, int], list[tuple[str, float]]] = {}
-        self.special = np.array([self.processor.is_control(i) or self.processor.is_unknown(i) for i in ids])
-        self.bytes = [text.replace(SPACE, " ").encode() for text in self.texts]
-        for byte, i in self.byte_ids.items():
-            self.bytes[i] = bytes([byte])
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the pieces of ``text``; none for null and the empty text."""
@@ -179,16 +194,6 @@ class PieceEncoder:
             parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
             steps.append((best, parts))
 
-    def decode(self, ids: np.ndarray | None) -> str:
-        """The text of ``ids``, without the blank that encoding puts first; a byte that is no part of a character becomes U+FFFD."""
-        if ids is None or not len(ids):
-            return ""
-        if self.special[ids].any():  # pieces that no text is encoded to
-            return self.processor.decode(ids.tolist())
-        data = b"".join(map(self.bytes.__getitem__, ids.tolist()))
-        return data[self.texts[ids[0]].startswith(SPACE) :].decode("utf-8", "single-replacement")
-
-
 codecs.register_error("single-replacement", lambda error: ("�", error.start + 1))
 
 
@@ -198,6 +203,11 @@ def encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+@lru_cache(maxsize=1)
+def decoder(model: bytes) -> PieceDecoder:
+    return PieceDecoder(model)
+
+
 def encoded(spark: SparkSession, text: Column, model: bytes) -> Column:
     """Ids of the pieces of ``text`` as an array; empty for null and the empty text."""
     shared = spark.sparkContext.broadcast(model)
@@ -219,7 +229,7 @@ def decoded(spark: SparkSession, ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        own = encoder(shared.value)
+        own = decoder(shared.value)
         return pa.array([own.decode(ids.values.to_numpy() if ids.is_valid else None) for ids in lists], pa.string())
 
     return decode(ids)
