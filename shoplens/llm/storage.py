@@ -15,20 +15,24 @@ _PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **settings: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and continue from that copy.
 
     The copy cuts the lineage, is compressed, lets later reads pick columns, and
     outlives lost executors. The shuffle files that led to it are deleted at once.
+    ``settings`` of the session hold while the table is written.
     """
     spark = df.sparkSession
     path = f"{new_work_dir(spark, name)}/data"
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    settings = {SHUFFLE_CLEANUP: "true", **settings}
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     table = spark.read.schema(df.schema).parquet(path)
     _PATHS[table] = path
     return table

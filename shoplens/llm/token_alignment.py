@@ -40,6 +40,9 @@ RANGE = "struct<text: string, start: int, stop: int>"
 #: Texts of more bytes are dealt to several tasks, in ranges of this size.
 RANGE_BYTES = 1 << 16
 
+#: Tokens take more memory than their text, so the Python workers get a few megabytes of it at a time.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 #: So many fragments are joined at once. Three rounds join 32,768, which is a text of two gigabytes, the longest that Spark holds.
 JOINED_AT_ONCE, ROUNDS = 32, 3
 
@@ -210,7 +213,7 @@ def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col("doc.doc_id").alias("doc_id"), F.size("tokens.a").cast("bigint").alias("n_a"),
         F.size("tokens.b").cast("bigint").alias("n_b"), F.size("tokens.a_cuts").cast("bigint").alias("n_groups"),
-        F.arrow_udf(_links_and_digest, "struct<links: array<bigint>, sha256: string>")("tokens").alias("groups")), "alignments")
+        F.arrow_udf(_links_and_digest, "struct<links: array<bigint>, sha256: string>")("tokens").alias("groups")), "alignments", **SMALL_BATCHES)
     counts = table.select(F.explode("groups.links").alias("link")).groupBy("link").count()
     highest = counts.groupBy(F.col("link").bitwiseAND(F.lit(0xFFFFFFFF)).alias("b")).agg(F.max("count").alias("highest"))
     rated = stored(counts.join(highest, F.col("link").bitwiseAND(F.lit(0xFFFFFFFF)) == F.col("b")).select(
