@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.functions.numbering import number_rows
-from shoplens.operators import carts, ingest, insights, log_audits, outbox
+from shoplens.operators import attribution, carts, identities, ingest, insights, log_audits, outbox
 from shoplens.plans.settings import EVENTS_SINCE, RELAY_RUN_TIME, REPORT_AS_OF, TEST_PREFIXES
 from shoplens.session import apply_defaults, new_work_dir
 from shoplens.sources import event_log
@@ -135,12 +135,52 @@ def outbox_mark_sent_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.OUTBOX).parquet(path)
 
 
+def append_to_outbox(rows: DataFrame, outbox_rows: DataFrame, path: str, order: list[str]) -> DataFrame:
+    """Number new rows behind the ids of an outbox and write them to ``path``; returns them with ids and all their columns."""
+    last = outbox_rows.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    numbered = number_rows(rows, [F.asc(c) for c in order], "id").withColumn("id", F.col("id") + last)
+    numbered.select(*schemas.OUTBOX.names).write.mode("errorifexists").parquet(path)
+    return numbered
+
+
 def orders_to_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = carts.checkout_orders(
+    """Queue one purchase event per placed order and return the rows as written to the outbox."""
+    lines = carts.checkout_orders(
         _read(spark, data_dir, "server_actions"), _read(spark, data_dir, "products"),
-        _read(spark, data_dir, "subcategories"), _read(spark, data_dir, "subcollections"),
+        _read(spark, data_dir, "subcategories"), _read(spark, data_dir, "subcollections"), with_order_id=True,
     )
-    return outbox.orders_to_outbox(orders)
+    path = f"{new_work_dir(spark, 'orders')}/outbox"
+    append_to_outbox(outbox.orders_to_outbox(lines), _read(spark, data_dir, "outbox_events"), path, ["created_at", "event_id"])
+    return spark.read.schema(schemas.OUTBOX).parquet(path)
+
+
+def server_events_to_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue every submitted event as one raised on the server; returns the queued payloads' fields."""
+    events = ingest.split_batches(_read(spark, data_dir, "track_batches")).where("accepted")
+    path = f"{new_work_dir(spark, 'server-events')}/outbox"
+    queued = append_to_outbox(
+        outbox.server_events_to_outbox(events), _read(spark, data_dir, "outbox_events"), path, ["batch_id", "position"])
+    return queued.select("batch_id", "position", "event_id", "created_at", "sent", *outbox.queued_fields())
+
+
+def complete_client_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.complete_client_events(_read(spark, data_dir, "track_batches"), _read(spark, data_dir, "products"))
+
+
+def visitor_identities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identities.visitor_identities(
+        _read(spark, data_dir, "shop_events"), _read(spark, data_dir, "server_actions"), _read(spark, data_dir, "cart_cookies"))
+
+
+def stitch_purchase_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the event log with stitched purchases to a new location and read it back."""
+    path = f"{new_work_dir(spark, 'stitched')}/events"
+    event_log.write_events(attribution.stitch_purchase_sessions(_read(spark, data_dir, "shop_events")), path, mode="errorifexists")
+    return event_log.read_events(spark, path)
+
+
+def purchase_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attribution.purchase_attribution(_read(spark, data_dir, "shop_events"))
 
 
 # Event log -----------------------------------------------------------------------------

@@ -133,35 +133,68 @@ def test_checkout_to_daily_sales_law(spark, sf001):
         assert r.dn == 0 and abs(r.dr) < 1e-6
 
 
-def test_client_enrichment_and_server_outbox(spark):
+TRACKED = [
+    {"event_type": "product_view", "product_id": "p1", "properties": {"product_name": "", "n": 1}},
+    {"event_id": "e2", "event_type": "add_to_cart", "product_id": "p1", "session_id": "s2", "properties": {"product_name": "Own"}},
+    {"event_type": "purchase", "event_time": "", "session_id": "s3", "product_id": "p1", "price": "2.5", "device_family": "tv",
+     "properties": {"quantity": 2, "price": 7, "category": "c", "product_name": "P"}},
+    {"event_type": "purchase", "session_id": None, "page": None, "properties": None},
+]
+
+
+@pytest.fixture(scope="module")
+def tracked(spark):
+    """One made-up body, sent twice under different batch ids, and one that is no JSON object."""
     import datetime as dt
     import json
 
-    # Made-up browser events with their page context.
-    raw = spark.createDataFrame(
-        [("", "product_view", None, "", None, "g-1", dt.datetime(2026, 4, 1, 10), None, "/p/x", None, "Phone Mobile"),
-         ("e-2", "page_view", "2026-04-01T09:00:00Z", "s", "desktop", "g-2", dt.datetime(2026, 4, 1, 10), "s2", "/", "r", None)],
-        "event_id string, event_type string, event_time string, session_id string, device_family string, "
-        "generated_id string, client_time timestamp, stored_session string, location_path string, "
-        "document_referrer string, user_agent string",
-    )
-    got = {r.event_type: r for r in ingest.enrich_client_events(raw).collect()}
-    pv = got["product_view"]
-    assert (pv.event_id, pv.session_id, pv.device_family, pv.page, pv.referrer) == ("g-1", "unknown", "mobile", "/p/x", "")
-    assert pv.event_time == "2026-04-01T10:00:00.000Z"
-    assert (got["page_view"].event_id, got["page_view"].session_id, got["page_view"].device_family) == ("e-2", "s", "desktop")
-
-    server = spark.createDataFrame(
-        [("purchase", "7", "p", "c", 12.5, "https://ref.example.test/", "", dt.datetime(2026, 4, 1, 10), (2, "P"))],
-        "event_type string, user_id string, product_id string, category string, price double, referer_header string, "
-        "user_agent string, created_at timestamp, properties struct<quantity:int,product_name:string>",
-    )
-    row = outbox.server_events_to_outbox(server).collect()[0]
-    payload = json.loads(row.payload)
-    assert payload["session_id"] == "" and payload["device_family"] == "unknown" and payload["properties"]["quantity"] == 2
-    queued = outbox.server_events_to_outbox(server).withColumn("id", F.lit(1).cast("long"))
-    decoded = outbox.outbox_to_events(queued, RELAY_RUN_TIME).collect()[0]
-    assert (decoded.event_id, decoded.price, decoded.referrer) == (row.event_id, 12.5, "https://ref.example.test/")
+    body, at = json.dumps({"events": TRACKED}), dt.datetime(2026, 4, 1, 10, 0, 0, 5000)
+    return spark.createDataFrame([(1, at, "Phone Mobile", body), (2, at, "", body), (3, at, None, body + " x")], schemas.TRACK_BATCHES)
+
+
+def test_client_events_are_completed(spark, tracked):
+    import json
+
+    products = spark.createDataFrame([("p1", 'A "B"', "", None, "s", None)], schemas.PRODUCTS)
+    rows = sorted(ingest.complete_client_events(tracked, products).collect())
+    assert [(r.batch_id, r.position) for r in rows] == [(b, p) for b in (1, 2) for p in range(4)]
+    first = rows[:4]
+    assert [r.session_id for r in first] == ["s2", "s2", "s3", "s2"] and {r.event_time for r in rows} == {"2026-04-01T10:00:00.005Z"}
+    assert [r.device_family for r in first] == ["mobile", "mobile", "tv", "mobile"] and rows[4].device_family == "desktop"
+    assert [r.product_name for r in first] == ['A "B"', "Own", "P", ""]
+    assert [json.loads(r.properties) for r in first] == [
+        {"product_name": 'A "B"', "n": 1}, {"product_name": "Own"}, TRACKED[2]["properties"], {}]
+    ids = [r.event_id for r in rows]
+    assert ids[1] == ids[5] == "e2" and len(set(ids)) == 7 and "" not in ids
+
+
+def test_server_events_are_queued_with_their_properties_on_top(spark, tracked):
+    import json
+
+    queued = outbox.server_events_to_outbox(ingest.split_batches(tracked).where("accepted"))
+    rows = sorted(queued.select("*", *[c.alias(f"p_{k}") for k, c in enumerate(outbox.queued_fields())]).collect())
+    assert len({r.event_id for r in rows}) == len(rows) == 8
+    payload = json.loads(rows[2].payload)
+    assert (payload["price"], payload["category"], payload["quantity"], payload["session_id"]) == (7, "c", 2, "")
+    assert payload["event_id"] == rows[2].event_id and payload["created_at"] == "2026-04-01T10:00:00.005Z"
+    assert [json.loads(r.payload)["device_family"] for r in rows] == ["mobile", "mobile", "tv", "mobile", "unknown", "unknown", "tv", "unknown"]
+    assert [r.p_10 for r in rows[:4]] == ["", "Own", "P", None]
+
+
+def test_text_after_json_is_refused_and_repeated_names_are_read(spark):
+    from shoplens.operators import carts
+
+    bodies = ['{"events": [{"a": 1}], "events": [{"b": 1}]}', '{"events": [{"a": 1}]} junk', '{"events": [1]}], [{}', "[]", ""]
+    rows = spark.createDataFrame([(k, None, None, b) for k, b in enumerate(bodies)], schemas.TRACK_BATCHES)
+    assert {r.batch_id for r in ingest.parse_event_batches(rows).where("accepted").collect()} == {0}
+    cookies = ['[{"productSlug": "a", "quantity": 1, "quantity": 2}]', '[{"productSlug": "a", "quantity": 1}] x']
+    rows = spark.createDataFrame([(k, "c", None, None, c) for k, c in enumerate(cookies)], schemas.CART_COOKIES)
+    assert [(r.snapshot_id, r.quantity) for r in carts.parse_cart_cookies(rows).collect()] == [(0, 2.0)]
+    payloads = ['{"event_id": "x", "event_id": "y", "price": 3}', '{"event_id": "x", "price": 3} x', '{"event_id": "0"}']
+    rows = spark.createDataFrame([(k, f"own{k}", None, "purchase", p, False, None) for k, p in enumerate(payloads)], schemas.OUTBOX)
+    found = sorted(outbox.outbox_to_events(rows, RELAY_RUN_TIME).collect())
+    assert [(r.event_id, r.price) for r in found] == [("y", 3.0), ("own1", 0.0), ("own2", 0.0)]
+    assert sorted(r[0] for r in rows.select(outbox.effective_event_id()).collect()) == ["0", "own1", "y"]
 
 
 def _python_ingest(bodies):
@@ -278,15 +311,17 @@ def test_outbox_decoding_matches_plain_python(spark, data_root, folder):
     assert_same_rows(spark_rows(outbox.outbox_to_events(rows, RELAY_RUN_TIME)), expected)
 
 
-def test_orders_to_outbox_round_trip(spark, sf001):
+def test_one_outbox_row_is_written_per_order(spark, sf001):
     import json
 
+    from shoplens.operators import carts
+
     rows = pipelines.orders_to_outbox_job(spark, sf001)
-    orders = read_table(spark, sf001, "server_actions")
-    assert rows.count() > 0 and rows.select("event_id").distinct().count() == rows.count()
-    payload = json.loads(rows.first().payload)
-    assert set(payload) == {"order_id", "user_id", "product_id", "price", "created_at"}
-    decoded = outbox.outbox_to_events(rows.withColumn("id", F.monotonically_increasing_id()), RELAY_RUN_TIME)
-    assert decoded.where((F.col("event_type") != "purchase") | (F.col("price") <= 0)).count() == 0
-    again = pipelines.orders_to_outbox_job(spark, sf001)
-    assert rows.exceptAll(again).count() == 0 and orders.count() > 0
+    lines = carts.checkout_orders(*[read_table(spark, sf001, t) for t in ("server_actions", "products", "subcategories", "subcollections")])
+    totals = sorted(float(r.order_total) for r in lines.select("cart_id", "order_time", "order_total").distinct().collect())
+    payloads = [json.loads(r.payload) for r in rows.collect()]
+    assert sorted(p["price"] for p in payloads) == totals and len({p["order_id"] for p in payloads}) == len(totals) > 0
+    assert set(payloads[0]) == {"order_id", "user_id", "product_id", "price", "created_at"}
+    last = read_table(spark, sf001, "outbox_events").agg(F.max("id")).first()[0]
+    assert sorted(r.id for r in rows.collect()) == list(range(last + 1, last + 1 + len(totals)))
+    assert rows.drop("id").exceptAll(pipelines.orders_to_outbox_job(spark, sf001).drop("id")).count() == 0
