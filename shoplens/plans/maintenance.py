@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import generation, maintenance, pages
+from shoplens.operators import generation, maintenance
 from shoplens.plans.settings import SEED
 from shoplens.session import apply_defaults, materialize, new_work_dir
 from shoplens.sources.tables import read_table
@@ -166,8 +166,3 @@ def load_generated_products_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def load_generated_products_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_products(spark, data_dir, strict=True)
-
-
-def page_image_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    apply_defaults(spark)
-    return pages.page_image_manifest(read_table(spark, data_dir, "pages"))

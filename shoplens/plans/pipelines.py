@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +18,7 @@ from shoplens.operators import attribution, carts, identities, ingest, insights,
 from shoplens.plans.settings import EVENTS_SINCE, RELAY_RUN_TIME, REPORT_AS_OF, TEST_PREFIXES
 from shoplens.session import apply_defaults, new_work_dir
 from shoplens.sources import event_log
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_if_present, read_table
 
 RELAY_BATCH = "relay_batch"
 # Layout of the relay's event folder: the outbox id, the event, its relay batch and month partition.
@@ -39,18 +38,6 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-
-
 # Ingestion -----------------------------------------------------------------------------
 
 def ingest_bodies(bodies: DataFrame, log_path: str, quarantine_path: str) -> None:
@@ -97,7 +84,7 @@ def relay_outbox(outbox_rows: DataFrame, relay_path: str, snapshot_path: str | N
     """
     spark = outbox_rows.sparkSession
     pending = outbox_rows.where(F.col("sent") == F.lit(False))
-    done = _read_if_present(spark, relay_path, RELAY_SCHEMA)
+    done = read_if_present(spark, relay_path, RELAY_SCHEMA)
     if done is not None:
         pending = pending.join(done.select("id"), "id", "left_anti")
     numbered = number_rows(pending, [F.asc_nulls_last("created_at"), F.asc("id")], "_rn")
@@ -257,7 +244,7 @@ def checkout_to_daily_sales(
     orders = carts.checkout_orders(actions, products, subcategories, subcollections)
     outbox_path = f"{work}/outbox"
     spark = actions.sparkSession
-    if _read_if_present(spark, outbox_path, schemas.OUTBOX) is None:
+    if read_if_present(spark, outbox_path, schemas.OUTBOX) is None:
         with_ids = outbox.checkout_to_outbox(orders)
         number_rows(with_ids, [F.asc("created_at"), F.asc("event_id")], "id").select(
             "id", "event_id", "created_at", "event_type", "payload", "sent", "sent_at"

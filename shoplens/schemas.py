@@ -42,7 +42,6 @@ SERVER_ACTIONS = _struct(
 )
 CART_COOKIES = _struct(("snapshot_id", L), ("cart_id", S), ("taken_at", TS), ("user_id", L), ("cookie", S))
 GENERATION_RESULTS = _struct(("line_id", L), ("request_kind", S), ("line", S))
-PAGES = _struct(("page_id", L), ("url", S), ("html", S))
 
 TABLES = {
     "shop_events": EVENTS,
@@ -57,5 +56,4 @@ TABLES = {
     "server_actions": SERVER_ACTIONS,
     "cart_cookies": CART_COOKIES,
     "generation_results": GENERATION_RESULTS,
-    "pages": PAGES,
 }

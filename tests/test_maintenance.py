@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.slugs import slugify
-from shoplens.operators import generation, maintenance, pages
+from shoplens.operators import generation, maintenance
 from shoplens.plans import maintenance as jobs
 from tests.oracle import check, duck
 
@@ -143,14 +143,6 @@ def test_export_requests_are_json(spark, sf001):
         assert doc["custom_id"] == r.custom_id and doc["body"]["messages"][0]["content"] == 'say "hi"\n'
 
 
-def test_page_manifest_only_main_images():
-    # Made-up page markup.
-    html = ('<html><body><img src="/out.png"><main><p>x</p><img src="/a.png" srcset="/a2.png 2x" alt="A">'
-            '<img src=""><img src="/b.png" loading="lazy"/></main><img src="/after.png"></body></html>')
-    got = pages.main_images(html)
-    assert [(i["src"], i["srcset"], i["loading"]) for i in got] == [("/a.png", "/a2.png 2x", None), ("/b.png", None, "lazy")]
-
-
 def test_expand_children_rules(spark, sf001):
     cat = jobs.catalog_tables(spark, sf001)
     from shoplens.sources.tables import read_table

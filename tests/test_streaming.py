@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.operators import funnels, ingest, metrics
-from shoplens.plans import pipelines
+from shoplens.operators import funnels, ingest, metrics, outbox
 from shoplens.plans.settings import RELAY_RUN_TIME
 from shoplens.sources.tables import read_table
-from shoplens.streaming import jobs, state_folds
+from shoplens.streaming import jobs
+from tests import sequential_folds
+from tests.events_fixture import event, events_df
 from tests.oracle import assert_same_rows, spark_rows
 
 
@@ -21,7 +22,7 @@ def split_files(df, parts: int) -> str:
 
 
 def run_in_two_starts(make_query, folder, schema):
-    """Run a stream over half of the files, stop, then restart from the checkpoint over the rest."""
+    """Run a stream over all files, one in each micro-batch, then start it again from its checkpoint."""
     work = tempfile.mkdtemp(prefix="stream-run-")
     for _ in range(2):
         stream = jobs.read_stream(make_query.spark, folder, schema, "*.parquet", max_files_per_trigger=1)
@@ -60,25 +61,50 @@ def test_stream_relay_once_per_id(spark, sf001):
     folder = split_files(rows, 3)
     out = run_in_two_starts(
         Runner(spark, lambda s, o, c: jobs.stream_outbox_relay(s, o, c, RELAY_RUN_TIME, ONCE)), folder, schemas.OUTBOX)
-    relayed = pipelines.read_relayed(spark, f"{out}/relay")
-    assert relayed.count() == relayed.select("id").distinct().count() == rows.where("sent = false").count()
-    # A micro-batch retried after its write must not add rows again.
-    pipelines.relay_outbox(rows, f"{out}/relay", None, RELAY_RUN_TIME)
-    assert pipelines.read_relayed(spark, f"{out}/relay").count() == relayed.count()
-
+    expected = outbox.outbox_to_events(rows.where("sent = false"), RELAY_RUN_TIME).drop("id")
+    assert_same_rows(spark_rows(jobs.relayed_events(spark, out)), spark_rows(expected))
+    assert spark.read.parquet(f"{out}/acks").count() == expected.count() > 0
+
+
+@pytest.mark.parametrize("files", [1, 3, 10])
+def test_stream_dedup_keeps_the_first_stored_copy(spark, files):
+    """Made-up events: copies that differ, in the same file and in later ones; cut into 1, 3 and 10 micro-batches with a stop in between."""
+    import os
+    import pathlib
+
+    rows = [event(k, "page_view", f"s{k}", event_id=f"e{k % 37}" if k % 5 else "") for k in range(200)]
+    folder, work = pathlib.Path(tempfile.mkdtemp(prefix="dedup-src-")), tempfile.mkdtemp(prefix="dedup-run-")
+    size = -(-len(rows) // files)
+    for part in range(files):
+        events_df(spark, rows[part * size : (part + 1) * size]).coalesce(1).write.parquet(str(folder / f"tmp{part}"))
+        (source,) = (folder / f"tmp{part}").glob("*.parquet")
+        target = folder / f"part-{part:03}.parquet"
+        source.rename(target)
+        os.utime(target, (1_700_000_000 + part, 1_700_000_000 + part))
+        if part in (files // 2, files - 1):
+            stream = jobs.read_stream(spark, str(folder), schemas.EVENTS, "part-*.parquet", max_files_per_trigger=1)
+            jobs.stream_dedup(stream, f"{work}/out", f"{work}/ckpt", ONCE).awaitTermination()
+    first = {}
+    for row in rows:
+        first.setdefault(row[0], row[4])
+    found = jobs.deduplicated_events(spark, f"{work}/out").collect()
+    assert len(found) == len(first) and {r.event_id: r.session_id for r in found} == first
+
+
+@pytest.mark.parametrize("job", ["ingest_events", "outbox_relay", "dedup_events", "time_series", "momentum", "window_funnel", "cart_state"])
+def test_streams_over_empty_tables_give_no_rows(spark, job):
+    from shoplens.plans import streams
 
-def test_stream_dedup_one_row_per_id(spark, events):
-    folder = split_files(events, 3)
-    out = run_in_two_starts(Runner(spark, lambda s, o, c: jobs.stream_dedup(s, o, c, ONCE)), folder, schemas.EVENTS)
-    got = spark.read.schema(schemas.EVENTS).parquet(out)
-    assert got.count() == events.select("event_id").distinct().count()
-    assert got.join(events, list(events.columns), "left_anti").count() == 0
+    folder = tempfile.mkdtemp(prefix="empty-")
+    for name in ("track_batches", "outbox_events", "shop_events", "server_actions", "products"):
+        spark.createDataFrame([], schemas.TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
+    assert getattr(streams, f"stream_{job}_job")(spark, folder).count() == 0
 
 
 def test_stream_time_series_equals_batch(spark, events):
     folder = split_files(events, 3)
     out = run_in_two_starts(Runner(spark, lambda s, o, c: jobs.stream_time_series(s, o, c, ONCE)), folder, schemas.EVENTS)
-    got = spark_rows(spark.read.parquet(out).select("time", "event_count", "unique_users", "total_revenue"))
+    got = spark_rows(jobs.time_series_table(spark, out))
     expected = spark_rows(events.groupBy(F.date_trunc("hour", "event_time").alias("time")).agg(
         F.count(F.lit(1)), F.countDistinct("user_id"), F.sum("price")))
     assert_same_rows(got, expected)
@@ -87,7 +113,7 @@ def test_stream_time_series_equals_batch(spark, events):
 def test_stream_momentum_matches_report(spark, events):
     folder = split_files(events, 2)
     out = run_in_two_starts(Runner(spark, lambda s, o, c: jobs.stream_momentum(s, o, c, ONCE)), folder, schemas.EVENTS)
-    got = spark.read.parquet(out)
+    got = jobs.momentum_table(spark, out)
     for end in ["2026-04-30T15:00:00+00:00", "2026-04-12T09:20:00+00:00"]:
         e = dt.datetime.fromisoformat(end).replace(tzinfo=None)
         stream_rows = spark_rows(got.where(F.col("window_end") == F.lit(e)).drop("window_end"))
@@ -118,20 +144,33 @@ def test_stream_cart_state_equals_fold(spark, sf001):
         per_cart.setdefault(r.cart_id, []).append(
             {"t": t, "id": r.action_id, "action": r.action, "slug": r.product_slug, "user": r.user_id is not None,
              "known": r.product_slug in known})
-    finals = {c: state_folds.replay_cart(a) for c, a in per_cart.items()}
+    finals = {c: sequential_folds.replay_cart(a) for c, a in per_cart.items()}
     newest = max(last for _, last in finals.values())
-    expected = [(c, i + 1, l[0], l[1]) for c, (lines, last) in finals.items() if last >= newest - state_folds.WEEK_US
+    expected = [(c, i + 1, l[0], l[1]) for c, (lines, last) in finals.items() if last >= newest - sequential_folds.WEEK_US
                 for i, l in enumerate(lines)]
     assert_same_rows(got, expected)
 
 
+def test_carts_expire_by_the_latest_action_of_the_table(spark):
+    """Made-up carts: one idle for exactly a week at the end, one for longer, one that starts anew after a pause; the latest action has no cart."""
+    start = dt.datetime(2026, 4, 1)
+    rows = [("kept", 10, "a"), ("gone", 9.9, "a"), ("again", 0, "a"), ("again", 7, "b"), ("again", 14.1, "c"), ("late", 12, "b"), ("late", 11, "a")]
+    actions = [(k, start + dt.timedelta(days=day), "add_to_cart", cart, slug, None, None, None) for k, (cart, day, slug) in enumerate(rows)]
+    actions.append((99, start + dt.timedelta(days=17), "sign_in", None, None, None, "ann", None))
+    folder = split_files(spark.createDataFrame(actions, schemas.SERVER_ACTIONS), 1)
+    products = spark.createDataFrame([], schemas.PRODUCTS)
+    out = run_in_two_starts(Runner(spark, lambda s, o, c: jobs.stream_cart_state(s, products, o, c, ONCE)), folder, schemas.SERVER_ACTIONS)
+    found = {(r.cart_id, r.position): (r.product_slug, r.quantity) for r in jobs.cart_state_table(spark, out).collect()}
+    assert found == {("kept", 1): ("a", 1), ("again", 1): ("c", 1), ("late", 1): ("a", 1), ("late", 2): ("b", 1)}
+
+
 def test_funnel_fold_matches_window_definition():
     w = 1_800_000
-    assert state_folds.funnel_level([(0, 1), (10_000, 2), (20_000, 3), (1_800_000, 4)], w) == 4
-    assert state_folds.funnel_level([(0, 1), (10_000, 2), (20_000, 3), (1_800_001, 4)], w) == 3
-    assert state_folds.funnel_level([(0, 4), (0, 3), (0, 2), (0, 1)], w) == 4
-    assert state_folds.funnel_level([(0, 1), (5_000_000, 1), (5_010_000, 2)], w) == 2
-    assert state_folds.funnel_level([(0, 4)], w) == 0
+    assert sequential_folds.funnel_level([(0, 1), (10_000, 2), (20_000, 3), (1_800_000, 4)], w) == 4
+    assert sequential_folds.funnel_level([(0, 1), (10_000, 2), (20_000, 3), (1_800_001, 4)], w) == 3
+    assert sequential_folds.funnel_level([(0, 4), (0, 3), (0, 2), (0, 1)], w) == 4
+    assert sequential_folds.funnel_level([(0, 1), (5_000_000, 1), (5_010_000, 2)], w) == 2
+    assert sequential_folds.funnel_level([(0, 4)], w) == 0
 
 
 @pytest.mark.parametrize("job,sql", [
