@@ -87,19 +87,22 @@ class ToxicityModel(NamedTuple):
         return packed.select("doc").mapInArrow(score, packed.schema)
 
 
-def telling_terms(rows: DataFrame, most: int) -> np.ndarray:
-    """The ``most`` hashed terms of ``rows(label, terms)`` with the largest chi-squared statistic for the label, above chance."""
+def telling_terms(rows: DataFrame) -> set[int]:
+    """The hashed terms of ``rows(label, terms)`` whose chi-squared statistic for the label is above chance."""
     texts, toxic = rows.select(F.count("label"), F.sum("label")).first()
     seen = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("label").alias("n"), F.sum("label").alias("hits"))
     expected = F.col("n") * F.lit((toxic or 0.0) / max(texts, 1))
     strength = (F.col("hits") - expected) ** 2 / (expected * (1 - F.col("n") / (texts + 1)))
-    found = seen.where((F.col("n") >= 3) & (strength > CHANCE)).orderBy(F.desc_nulls_last(strength), "term").limit(most).toArrow()
-    return np.sort(found["term"].to_numpy())
+    return set(seen.where((F.col("n") >= 3) & (strength > CHANCE)).select("term").toArrow()["term"].to_pylist())
 
 
-def fit_toxicity(rows: DataFrame, terms: int = 400, factors: int = 4) -> ToxicityModel:
-    """Learn from ``rows(text, label)``. With one label only, or none, every text gets that share as its score."""
+def fit_toxicity(rows: DataFrame, factors: int = 4) -> ToxicityModel:
+    """Learn from ``rows(text, label)``. With one label only, or none, every text gets that share as its score.
+
+    All terms take part that tell toxic texts from others, and those that do so only next to such a term: the name of a
+    group may be harmless until an insult stands beside it. The rest would only let the machine learn texts by heart.
+    """
 
     def hashed(batches):
         terms = WordTerms()
@@ -109,7 +112,11 @@ def fit_toxicity(rows: DataFrame, terms: int = 400, factors: int = 4) -> Toxicit
 
     rows = stored(rows.select("text", "label").mapInArrow(hashed, "label double, terms array<bigint>"), "terms").coalesce(4)
     share, labels = rows.select(F.avg("label"), F.count_distinct("label")).first()
-    chosen = telling_terms(rows, terms) if labels == 2 else np.zeros(0, np.int64)
+    telling = telling_terms(rows) if labels == 2 else set()
+    if telling:
+        beside = F.arrays_overlap("terms", F.lit(sorted(telling)).cast("array<bigint>"))
+        telling |= telling_terms(rows.where(beside))
+    chosen = np.array(sorted(telling), np.int64)
     if not len(chosen):
         constant = float(np.clip(np.log(max(share or 0.5, 1e-9) / max(1 - (share or 0.5), 1e-9)), -10, 10))
         return ToxicityModel(chosen, constant, np.zeros(0), np.zeros((0, factors)))
