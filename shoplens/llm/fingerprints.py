@@ -6,7 +6,7 @@ two. So the order of pieces does not matter, and a paragraph can be added to or
 from a fingerprint without the text.
 
 One part of a vector is a number of 60 random bits; its sum tells different multisets
-apart. The other parts are single random bits, four to a number and 15 bits apart,
+apart. The other parts are single random bits, two to a number and 30 bits apart,
 so their sums count pieces. The counts, centred at half the number of pieces, point
 in similar directions for similar texts, which measures likeness.
 """
@@ -23,8 +23,8 @@ PIECE = r"(?:[^\s]++[^\S\n]*+){1,8}"
 MODULUS_BITS = 60
 LOW = (1 << MODULUS_BITS) - 1
 
-#: Counters of 15 bits: four in a number, in 15 numbers for each of two hashes.
-COUNTER_BITS = 15
+#: Counters of 30 bits, more than a text can have pieces: two in a number, in 30 numbers for each of two hashes.
+COUNTER_BITS = 30
 SPREAD = sum(1 << k for k in range(0, MODULUS_BITS, COUNTER_BITS))
 NUMBERS = 2 * COUNTER_BITS
 
