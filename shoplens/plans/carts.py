@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
+from shoplens.functions.common import ts_lit
 from shoplens.functions.numbering import number_rows
-from shoplens.operators import carts, outbox
+from shoplens.operators import carts, checkout_scores, outbox
+from shoplens.plans.settings import CART_SPLIT_TIME
 from shoplens.session import apply_defaults, materialize, new_work_dir
 from shoplens.sources.tables import read_table
 
@@ -54,3 +56,15 @@ def checkout_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "event_id", "created_at", "event_type", "payload", "sent", "sent_at"
     ).write.parquet(f"{new_work_dir(spark, 'checkout-outbox')}/outbox")
     return orders
+
+
+def score_new_carts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from carts before the split time, store the model, and score the carts that start later with the stored copy."""
+    apply_defaults(spark)
+    actions, products = read_table(spark, data_dir, "server_actions"), read_table(spark, data_dir, "products")
+    checkouts = materialize(checkout_scores.first_checkouts(actions, products))
+    starts = checkout_scores.cart_starts(actions, products, CART_SPLIT_TIME)
+    path = f"{new_work_dir(spark, 'checkout-model')}/model"
+    checkout_scores.fit_checkout_model(starts, checkouts, CART_SPLIT_TIME).write().save(path)
+    scores = checkout_scores.checkout_scores(starts.where(F.col("start") >= ts_lit(CART_SPLIT_TIME)), PipelineModel.load(path))
+    return scores.join(checkouts, "cart_id", "left").select("cart_id", "score", F.col("checkout_time").isNotNull().alias("checked_out"))

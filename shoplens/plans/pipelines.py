@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.functions.numbering import number_rows
-from shoplens.operators import attribution, carts, identities, ingest, insights, log_audits, outbox
+from shoplens.operators import attribution, carts, identities, ingest, insights, log_audits, outbox, recovery
 from shoplens.plans.settings import EVENTS_SINCE, RELAY_RUN_TIME, REPORT_AS_OF, TEST_PREFIXES
 from shoplens.session import apply_defaults, new_work_dir
 from shoplens.sources import event_log
@@ -170,6 +170,22 @@ def purchase_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.purchase_attribution(_read(spark, data_dir, "shop_events"))
 
 
+def recover_lost_events(bodies: DataFrame, outbox_rows: DataFrame, log: DataFrame, recovered_path: str, aside_path: str, run_time) -> None:
+    """Append to the log's recovered runs every event that neither ``log`` nor an earlier run holds; write unusable ones to ``aside_path``."""
+    candidates = recovery.event_candidates(bodies, outbox_rows, run_time)
+    candidates.where("not usable").drop("usable").write.mode("overwrite").parquet(aside_path)
+    known = log.select("event_id").union(event_log.read_runs(log.sparkSession, recovered_path).select("event_id"))
+    event_log.append_run(recovery.lost_events(candidates, known), recovered_path)
+
+
+def recover_lost_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover what never reached the event log and return it."""
+    work = new_work_dir(spark, "recovery")
+    recover_lost_events(_read(spark, data_dir, "track_batches"), _read(spark, data_dir, "outbox_events"), _read(spark, data_dir, "shop_events"),
+                        f"{work}/recovered", f"{work}/unusable", RELAY_RUN_TIME)
+    return event_log.read_runs(spark, f"{work}/recovered")
+
+
 # Event log -----------------------------------------------------------------------------
 
 def events_since_job(spark: SparkSession, data_dir: str) -> DataFrame:

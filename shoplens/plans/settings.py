@@ -13,6 +13,8 @@ EVENT_COUNT_SINCE = "2026-04-30T00:00:00+00:00"
 EVENTS_SINCE = "2026-04-24T00:00:00+00:00"
 # Instant the relay stamps on events that carry no time of their own, and on acknowledgements.
 RELAY_RUN_TIME = "2026-05-01T00:00:00+00:00"
+# Carts that start from here on are scored by what was learned before.
+CART_SPLIT_TIME = "2026-04-15T00:00:00+00:00"
 # Prefixes of smoke-test identities (case-sensitive).
 TEST_PREFIXES = ("test-", "TEST-")
 # Seed of every seeded draw (image backfills, generated prices, sampling).

@@ -15,10 +15,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str | list[str], schema: T.StructType | str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(schema).parquet(*([path] if isinstance(path, str) else path))
         df.limit(0).collect()
         return df
     except AnalysisException as exc:
