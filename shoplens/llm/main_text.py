@@ -14,6 +14,8 @@ the page's prose stands around the article, not beside it, and counts like any o
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Collection, Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -44,16 +46,28 @@ OUTSIDE = frozenset("aside dialog footer form header menu nav".split())
 #: Elements that can stand in a head; any other one ends it, as its end tag may be left out.
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
 
-#: Words in class, id or role that name a part of the page beside the article. "has-sidebar" and "no-sidebar" don't name one.
-ASIDE_NAMES = re.compile(
-    r"(?:^|(?<!\bhas)(?<!\bno)(?<!\bwith)[\s_-])(ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|comment-list|complementary|consent|contentinfo|"
-    r"cookies?|disqus|footer|form|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|popup|"
-    r"promo|promoted|promotion|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|"
-    r"toolbar|widget)(?=$|[\s_-])", re.IGNORECASE)
-
-#: Those of them whose parts can hold more prose than the article.
+#: Words in class, id or role that name a part of the page beside the article.
+ASIDE_WORDS = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation newsletter notice notices "
+    "notification pagination popup promo promoted promotion related replies respond search share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar widget".split())
+
+#: Words that may stand with them in one name, as in "site-footer" or "related-posts". With any other word
+#: the name means something else: "has-sidebar", "search-and-rescue".
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content fixed floating global group inner item items left links list "
+    "main media mobile module outer page panel post posts primary right row section secondary site slot sticky stories text title top unit "
+    "wrap wrapper".split())
+
+#: Those of the words whose parts can hold more prose than the article.
 LONG_ASIDES = frozenset(
-    "comment comments comment-list complementary consent contentinfo cookie cookies disqus footer notice notices related replies respond".split())
+    "comment comments complementary consent contentinfo cookie cookies disqus footer notice notices related replies respond".split())
+
+#: Start tags that end an open element of the first kinds, unless one of the second lies between, since its end tag may be left out.
+ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "td": ({"td"}, {"table", "tr"}), "th": ({"td"}, {"table", "tr"}), "tr": ({"tr", "td"}, {"table"}),
+}
 
 #: Elements that are only a part of the text around them, however long they are.
 PIECES = frozenset("blockquote details dl figure li ol section table tr ul".split())
@@ -62,6 +76,7 @@ PIECES = frozenset("blockquote details dl figure li ol section table tr ul".spli
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 SPACE = re.compile(r"\s+")
+UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?]")
 
 #: Standard deviation of the Gaussian, in lines.
 SMOOTHING = 1.5
@@ -71,27 +86,40 @@ REGION_SHARE = 0.9
 
 
 class Line(NamedTuple):
-    """A line of a page, its number of tags, the numbers of the elements around it, and its characters outside links."""
+    """A line of a page, its number of tags, the number of the innermost element around it, and its characters outside links."""
 
     text: str
     tags: int
-    around: tuple[int, ...]
+    within: int
     prose: int
 
 
+def aside_words(attrs: dict[str, str | None]) -> set[str]:
+    """What the names of an element say it is beside the article, if each of their words fits that."""
+    found: set[str] = set()
+    for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).lower().split():
+        words = {word for word in re.split(r"[\W_\d]+", name) if word}
+        if words <= ASIDE_WORDS | LAYOUT_WORDS:
+            found |= words & ASIDE_WORDS
+    return found
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of a page that can be read, and which elements are beside the article."""
+    """Collects the lines of a page that can be read, and which elements are beside the article.
+
+    Elements are numbered from the outside to the inside, and each knows the one around it. So
+    what holds for all elements in another one, or around it, is found in one pass over the numbers.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.around: list[tuple[str, int]] = [("", 0)]  # name and number of the element
-        self.elements = 0
-        self.names = [""]  # by number
-        self.headed: list[tuple[int, ...]] = []  # for each main headline, the numbers of the elements around it
-        self.hidden: set[int] = set()
+        self.open: list[tuple[str, int]] = [("", 0)]  # name and number of the element
+        self.opened: Counter[str] = Counter()
+        self.names, self.parents, self.concealed, self.in_article = [""], [0], [False], [False]  # by number
+        self.headed: list[int] = []  # elements with a main headline
+        self.mains: list[int] = []
+        self.articles: list[int] = []
         self.beside: dict[int, bool] = {}  # whether the element may turn out to hold the article
-        self.articles: list[tuple[int, ...]] = []  # for each article element, the numbers of those around it
-        self.joined: set[int] = set()  # elements around or in an article element
         self.lines: list[Line] = []
         self.parts: list[str] = []
         self.tags = self.linked = 0
@@ -99,9 +127,8 @@ class PageLines(HTMLParser):
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
-        around = tuple(number for _, number in self.around)
-        if text and self.hidden.isdisjoint(around):
-            self.lines.append(Line(text, self.tags, around, max(0, len(text) - self.linked)))
+        if text:
+            self.lines.append(Line(text, self.tags, self.open[-1][1], max(0, len(text) - self.linked)))
         if text or self.parts:
             self.tags = self.linked = 0
         self.parts = []
@@ -109,41 +136,53 @@ class PageLines(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS or tag in HOLDERS:
             self.end_line()
-        if self.around[-1][0] == "head" and tag not in IN_HEAD:
-            self.around.pop()
+            if self.open[-1][0] == "p":
+                self.leave(len(self.open) - 1)
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.leave(len(self.open) - 1)
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
         elif tag == "a":
             self.in_link = any(key == "href" for key, _ in attrs)
         elif tag == "h1":
-            self.headed.append(tuple(number for _, number in self.around))
-            self.beside.update((number, True) for _, number in self.around if number in self.beside)
-        if tag in HOLDERS:
-            self.hold(tag, attrs)
-
-    def hold(self, tag, attrs) -> None:
-        """Go into an element, and tell whether it is beside the article."""
-        self.elements += 1
+            self.headed.append(self.open[-1][1])
+        if tag not in VOID:
+            self.hold(tag, dict(attrs))
+
+    def hold(self, tag: str, attrs: dict[str, str | None]) -> None:
+        """Go into an element if it can hold an article or a part beside it, and tell which."""
+        unseen = "hidden" in attrs or bool(attrs) and "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
+        words = aside_words(attrs) if attrs and (tag in BLOCKS or tag in HOLDERS or tag == "ins") else set()
+        if tag not in HOLDERS and not unseen and not words:
+            return
+        ended, between = ENDED_BY.get(tag, ((), ()))
+        if any(self.opened[name] for name in ended):
+            last = next((at for at in range(len(self.open) - 1, 0, -1) if self.open[at][0] in between), 0)
+            first = next((at for at in range(last + 1, len(self.open)) if self.open[at][0] in ended), None)
+            if first:
+                self.leave(first)
+        number, parent = len(self.names), self.open[-1][1]
+        inside = self.in_article[parent]
         self.names.append(tag)
-        if tag == "main" or ("role", "main") in attrs:
-            for _, number in self.around:
-                self.beside.pop(number, None)
-        elif tag in HIDDEN:
-            self.hidden.add(self.elements)
-        elif tag not in ("html", "body", "article"):
-            names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
-            words = {word.lower() for word in ASIDE_NAMES.findall(names)}
+        self.parents.append(parent)
+        self.concealed.append(self.concealed[parent] or unseen or tag in HIDDEN or tag == "ins")
+        self.in_article.append(inside or tag == "article")
+        if tag == "main" or attrs.get("role") == "main":
+            self.mains.append(number)
+        elif tag == "article":
+            self.articles.append(number)
+        elif tag not in HIDDEN and tag not in ("html", "body"):
             # The header of an article holds its headline.
-            in_article = tag == "header" and any(name in ("article", "main") for name, _ in self.around)
-            if words or tag in OUTSIDE and not in_article:
-                self.beside[self.elements] = words.isdisjoint(LONG_ASIDES) and (tag == "form" or tag not in OUTSIDE)
-        if tag == "article":
-            self.articles.append(tuple(number for _, number in self.around))
-            self.joined.update(self.articles[-1])
-        elif any(name == "article" for name, _ in self.around):
-            self.joined.add(self.elements)
-        self.around.append((tag, self.elements))
+            if words or tag in OUTSIDE and not (tag == "header" and (inside or self.opened["main"])):
+                self.beside[number] = tag in HOLDERS and words.isdisjoint(LONG_ASIDES) and (tag == "form" or tag not in OUTSIDE)
+        self.open.append((tag, number))
+        self.opened[tag] += 1
+
+    def leave(self, at: int) -> None:
+        """Close the open elements from place ``at`` on."""
+        self.opened.subtract(name for name, _ in self.open[at:])
+        del self.open[at:]
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -156,32 +195,58 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag == "a":
             self.in_link = False
-        if tag in HOLDERS:
-            for at in range(len(self.around) - 1, 0, -1):
-                if self.around[at][0] == tag:
-                    del self.around[at:]
-                    break
+        if self.opened[tag]:
+            self.leave(next(at for at in range(len(self.open) - 1, 0, -1) if self.open[at][0] == tag))
 
     def handle_data(self, data):
-        self.parts.append(data)
-        if self.in_link:
-            self.linked += len(data)
+        if not self.concealed[self.open[-1][1]]:
+            self.parts.append(data)
+            if self.in_link:
+                self.linked += len(data)
+
+    def in_any(self, numbers: Collection[int]) -> list[bool]:
+        """For each element, whether it is one of ``numbers`` or in one."""
+        found = [0 in numbers]
+        for number in range(1, len(self.parents)):
+            found.append(number in numbers or found[self.parents[number]])
+        return found
+
+    def around(self, numbers: Iterable[int]) -> set[int]:
+        """The elements with ``numbers`` and all around them."""
+        found: set[int] = set()
+        for number in numbers:
+            while number not in found:
+                found.add(number)
+                number = self.parents[number]
+        return found
+
+    def held(self, amounts: Iterable[tuple[int, float]]) -> list[float]:
+        """For each element, the sum of the amounts in it and in the elements inside."""
+        totals = [0] * len(self.parents)
+        for number, amount in amounts:
+            totals[number] += amount
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self.parents[number]] += totals[number]
+        return totals
 
     def lines_beside(self) -> list[bool]:
         """For each line, whether it is beside the article.
 
         Elements with at least half of the page's prose are not, unless an article element stands apart from them.
         """
-        held: dict[int, int] = {}
-        for line in self.lines:
-            if all(self.beside.get(number, True) for number in line.around):
-                for number in line.around:
-                    held[number] = held.get(number, 0) + line.prose
-        large = {number for number in self.beside if 2 * held.get(number, 0) >= max(1, held.get(0, 0))}
-        if any(self.beside.keys().isdisjoint(around) for around in self.articles):
-            large &= self.joined
-        beside = self.beside.keys() - large
-        return [not beside.isdisjoint(line.around) for line in self.lines]
+        for number in self.around(self.parents[main] for main in self.mains):
+            self.beside.pop(number, None)
+        for number in self.around(self.headed) & self.beside.keys():
+            self.beside[number] = True
+        never = self.in_any({number for number, perhaps in self.beside.items() if not perhaps})
+        held = self.held((line.within, line.prose) for line in self.lines if not never[line.within])
+        large = {number for number in self.beside if 2 * held[number] >= max(1, held[0])}
+        inside = self.in_any(self.beside.keys())
+        if any(not inside[self.parents[number]] for number in self.articles):
+            joined = self.around(self.parents[number] for number in self.articles)
+            large = {number for number in large if number in joined or self.in_article[number]}
+        beside = self.in_any(self.beside.keys() - large)
+        return [beside[line.within] for line in self.lines]
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -199,25 +264,28 @@ def widened(region: int, page: PageLines, beside: list[bool]) -> int:
     That is the nearest article or main element, or a main element around it if only that one holds the headline. On pages
     without them it is the outermost element that adds no lines beside the article to the one with the region and its headline.
     """
-    around = next(line.around for line in page.lines if region in line.around)
-    outward = around[around.index(region) :: -1]
-    apart = {number for line, aside in zip(page.lines, beside) if aside for number in line.around} - {
-        number for line, aside in zip(page.lines, beside) if not aside for number in line.around}
-    headed = {number for numbers in page.headed if apart.isdisjoint(numbers) for number in numbers}
+    outward = [region]
+    while outward[-1]:
+        outward.append(page.parents[outward[-1]])
+    apart = page.around(line.within for line, aside in zip(page.lines, beside) if aside) - page.around(
+        line.within for line, aside in zip(page.lines, beside) if not aside)
+    in_apart = page.in_any(apart)
+    headed = page.around(number for number in page.headed if not in_apart[number])
     named = [number for number in outward if page.names[number] in ("article", "main")]
     if named:
         return next((number for number in named if number in headed), named[0])
     region = next(number for number in outward if page.names[number] not in PIECES)
     region = next((number for number in outward if number in headed and number <= region), region)
-    asides = [sum(aside and number in line.around for line, aside in zip(page.lines, beside)) for number in outward]
-    least = asides[outward.index(region)]
-    return min(number for number, count in zip(outward, asides) if count <= least)
+    asides = page.held((line.within, 1) for line, aside in zip(page.lines, beside) if aside)
+    return min(number for number in outward if asides[number] <= asides[region])
 
 
 def main_text(html: str | None) -> str:
     """The article in ``html``: its blocks in order, parted by an empty line. Empty for null and for pages without text."""
     page = PageLines()
-    page.feed(html or "")
+    # A tag without an end is no text. The parser would look for its end again and again.
+    last = (html or "").rfind(">") + 1
+    page.feed((html or "")[:last] + UNFINISHED_TAG.split((html or "")[last:], maxsplit=1)[0])
     page.close()
     page.end_line()
     beside = page.lines_beside()
@@ -226,14 +294,10 @@ def main_text(html: str | None) -> str:
         return ""
     sizes = np.array([len(line.text) for line in lines], float)
     content = content_lines(sizes / np.array([max(1, line.tags) for line in lines]))
-    held: dict[int, float] = {}
-    for line, good in zip(lines, content):
-        for number in line.around if good else ():
-            held[number] = held.get(number, 0) + len(line.text)
-    # Elements are numbered from the outside to the inside.
-    region = max((number for number, size in held.items() if size >= REGION_SHARE * sizes[content].sum()), default=0)
-    region = widened(region, page, beside)
-    return "\n\n".join(line.text for line in lines if region in line.around)
+    held = page.held((line.within, len(line.text)) for line, good in zip(lines, content) if good)
+    region = max(number for number, size in enumerate(held) if size >= REGION_SHARE * held[0])
+    inside = page.in_any({widened(region, page, beside)})
+    return "\n\n".join(line.text for line in lines if inside[line.within])
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
