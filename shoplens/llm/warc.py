@@ -1,9 +1,9 @@
 """Records derived from web archives: metadata and plain text for each archived response.
 
-For every WARC response record two records are made. Both name the response in
+For every WARC response record one or two records are made. Both name the response in
 ``WARC-Refers-To`` and keep its address and date. The metadata record holds the
-response's status, its HTTP headers and digests; the conversion record holds the page as
-plain text. Ids are derived from the response's id, so a rerun gives the same records.
+response's status, its HTTP headers and digests; the conversion record, which images and other
+binary content lack, holds the page as plain text. Ids are derived from the response's id, so a rerun gives the same records.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, islice
@@ -38,11 +39,16 @@ LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)[ \t]*(?:\r\n|$)", re.I)
 UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|title|noscript|template)\b.*?(?:</\1\s*>|$)", re.I | re.S)
 
 #: What else a head holds. Its end tag may be left out, and the body's start tag too; then nothing but tags is left in it.
-HEAD = re.compile(r"<head\b.*?(?:</head\s*>|(?=<body\b))", re.I | re.S)
+HEAD = re.compile(r"<head\b", re.I)
+HEAD_END = re.compile(r"</head\s*>|(?=<body\b)", re.I)
 BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|"
-    r"option|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
-TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
+    r"option|p|pre|section|table|td|th|tr|ul)\b[^<>]*>", re.I)
+TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
+CHUNK_SIZE = re.compile(rb"[ \t]*([0-9a-fA-F]{1,15})[^\r\n]*\r\n")
+
+#: Content types that are text, besides all of text/.
+TEXT_TYPES = ("application/xhtml+xml", "application/xml", "application/json", "application/rss+xml", "application/atom+xml")
 BLANKS = re.compile(r"[ \t\r\f\v ]+")
 
 DERIVED = "record_id string, warc_type string, refers_to string, target_uri string, block_digest string, content_length bigint, record string"
@@ -50,11 +56,64 @@ DERIVED = "record_id string, warc_type string, refers_to string, target_uri stri
 
 def plain_text(page: str) -> str:
     """All visible text of a page, one block on each line."""
-    text = BREAK.sub("\n", HEAD.sub(" ", UNSEEN.sub(" ", page), count=1).replace("\n", " "))
-    lines = (BLANKS.sub(" ", line).strip() for line in html.unescape(TAG.sub("", text)).split("\n"))
+    page = UNSEEN.sub(" ", page)
+    head = HEAD.search(page)
+    end = head and HEAD_END.search(page, head.end())
+    if end:
+        page = page[: head.start()] + " " + page[end.end() :]
+    return tidy_lines(html.unescape(TAG.sub("", BREAK.sub("\n", page.replace("\n", " ")))))
+
+
+def tidy_lines(text: str) -> str:
+    """``text`` without empty lines and repeated blanks."""
+    lines = (BLANKS.sub(" ", line).strip() for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, without their sizes; as it is if an archive has already joined them."""
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def decoded_body(body: bytes, headers: dict[str, str]) -> bytes | None:
+    """The content of a response without chunks and compression; null if it can't be read."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = unchunked(body)
+    for coding in reversed(headers.get("content-encoding", "").lower().replace(" ", "").split(",")):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            for form in (47, -15):  # with a gzip or zlib header, and without any
+                try:
+                    body = zlib.decompressobj(form).decompress(body)
+                    break
+                except zlib.error:
+                    continue  # an archive may have unpacked it and kept the header
+        elif coding not in ("", "identity"):
+            return None
+    return body
+
+
+def response_text(body: bytes, headers: dict[str, str]) -> str | None:
+    """The plain text of a response; null for images and all else that is no text."""
+    kind, _, options = headers.get("content-type", "text/html").partition(";")
+    kind = kind.strip().lower()
+    content = decoded_body(body, headers) if kind.startswith("text/") or kind in TEXT_TYPES else None
+    if content is None:
+        return None
+    charset = re.search(r"charset=[\"']?([\w-]+)", options, re.I)
+    try:
+        text = content.decode(charset[1] if charset else "utf-8", "replace")
+    except LookupError:  # a charset that does not exist
+        text = content.decode("utf-8", "replace")
+    return plain_text(text) if "html" in kind or "xml" in kind else tidy_lines(text.replace("\r\n", "\n"))
+
+
 def digest(data: bytes) -> str:
     """SHA-1 in the form that WARC headers use."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -68,7 +127,7 @@ def headers_and_rest(data: bytes) -> tuple[list[tuple[str, str]], bytes]:
 
 
 def derived(record: bytes | None) -> list[dict]:
-    """The metadata and the conversion record for a response; nothing for other records, null and damaged ones."""
+    """The metadata record for a response and, if it is text, the conversion record; nothing for other records, null and damaged ones."""
     fields, block = headers_and_rest((record or b"").removeprefix(VERSION.encode()))
     warc = {name.lower(): value for name, value in fields}
     length = warc.get("content-length", "")
@@ -77,19 +136,12 @@ def derived(record: bytes | None) -> list[dict]:
     block = block[: int(length)]
     status = block.partition(b"\r\n")[0].decode("utf-8", "replace")
     source, body = headers_and_rest(block)
-    kind = next((value for name, value in source if name.lower() == "content-type"), "")
-    charset = re.search(r"charset=[\"']?([\w-]+)", kind, re.I)
-    try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:  # a charset that does not exist
-        page = body.decode("utf-8", "replace")
+    text = response_text(body, {name.lower(): value for name, value in source})
     notes = [("http-status", status), *((f"http-{name.lower()}", value) for name, value in source),
              ("source-block-digest", warc.get("warc-block-digest") or digest(block)),
              ("source-payload-digest", warc.get("warc-payload-digest") or digest(body))]
-    return [
-        _record(warc, "metadata", "application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in notes)),
-        _record(warc, "conversion", "text/plain", plain_text(page)),
-    ]
+    metadata = _record(warc, "metadata", "application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in notes))
+    return [metadata] if text is None else [metadata, _record(warc, "conversion", "text/plain", text)]
 
 
 def _record(source: dict[str, str], kind: str, content_type: str, text: str) -> dict:
