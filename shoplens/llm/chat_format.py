@@ -39,7 +39,7 @@ def final_messages(events: DataFrame) -> DataFrame:
 
     "message" and "edit" set the text of a turn, "delta" adds to it, and
     "regenerate" sets it and drops what later turns held by then. Events count in
-    the order of ``seq``. A null text is empty; a null role is taken from the turn's other events, else it is empty.
+    the order of ``seq``, and a row that the log repeats counts once. A null text is empty; a null role is taken from the turn's other events, else it is empty.
     """
     earlier_turns = Window.partitionBy("conv_id").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     same_turn = Window.partitionBy("conv_id", "turn")
@@ -49,7 +49,7 @@ def final_messages(events: DataFrame) -> DataFrame:
     current = standing.withColumn(
         "reset", F.max(F.when(F.col("kind").isin(*WHOLE_TEXT), F.col("seq"))).over(same_turn)
     ).withColumn("role", F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).over(same_turn))
-    pieces = F.sort_array(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("text"))))
+    pieces = F.sort_array(F.collect_set(F.struct("seq", F.coalesce("text", F.lit("")).alias("text"))))
     return (
         current.where("reset is null or seq >= reset").groupBy("conv_id", "turn")
         .agg(F.coalesce(F.first("role"), F.lit("")).alias("role"), F.array_join(pieces["text"], "").alias("text"))
