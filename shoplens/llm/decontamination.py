@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.spans import SPANS, without_spans
-from shoplens.llm.storage import documents, stored
+from shoplens.llm.storage import discard, documents, stored
 from shoplens.llm.words import ALPHANUMERIC, split_words
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -125,7 +125,7 @@ class ItemAutomaton:
         return hit, found
 
 
-def find_items(docs: DataFrame, items: DataFrame, width: int = 10, block_words: int = 1_000_000) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, width: int = 10, block_words: int = 200_000) -> DataFrame:
     """``docs(text, ...)`` packed as ``doc``, with what it shares with ``items(item_id, text)``.
 
     Adds ``n_words``, ``n_hit`` (words inside windows), ``items`` (ids of the items whose
@@ -133,7 +133,7 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 10, block_words:
     all characters beyond ASCII, with A-Z lower-cased. Null and empty texts have no words
     and match nothing; an item without words has no window; repeated items count once.
 
-    An automaton holds about ``block_words`` words. More items are dealt to several
+    An automaton holds about ``block_words`` words, which take some 250 MB in each Python worker. More items are dealt to several
     automata, which the texts pass one after the other.
     """
     total = items.select(F.sum(F.regexp_count(F.lower("text"), F.lit(WORD)))).first()[0] or 0
@@ -141,13 +141,17 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 10, block_words:
     found = docs.select(
         F.struct("*").alias("doc"), F.lit(0).cast("bigint").alias("n_words"), F.array().cast("array<int>").alias("hits"),
         F.array().cast("array<bigint>").alias("items"), F.array().cast(SPANS).alias("spans"))
+    written = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").toArrow()
         pairs = zip(part["item_id"].to_pylist(), part["text"].to_pylist())
         automaton = ItemAutomaton([(item, split_words(text, ALPHANUMERIC)) for item, text in pairs if item is not None], width)
         found = _scan(found, docs.sparkSession.sparkContext.broadcast(automaton))
         if block + 1 < blocks:
-            found = stored(found, "scanned")
+            before, written = written, stored(found, "scanned")
+            found = written
+            if before is not None:
+                discard(before)
     return found.select("doc", "n_words", F.size("hits").cast("bigint").alias("n_hit"), "items", "spans")
 
 
