@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import documents, stored
 
-#: Key ranges for each source.
-KEY_RANGES = 4096
+#: Key ranges for each source and doubling of the key.
+KEY_RANGES = 256
 
 #: A table of sources with at most this many rows is broadcast.
 BROADCAST_SOURCES = 100_000
@@ -59,7 +59,8 @@ def source_targets(sizes: DataFrame, shares: tuple[float, ...], total: float, mo
 def mix_plan(drawn: DataFrame, shares: tuple[float, ...], total: float, most: float) -> DataFrame:
     """One row for each source of ``drawn(source, size, key)``: its ``source_size`` and ``target``, how many
     ``epochs`` are complete, and the largest key, ``last_key``, that is taken once more."""
-    place = F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES)
+    # Each doubling of the key has the same number of ranges. So keys spread over many of them, however documents are weighted.
+    place = F.floor(F.log2(F.greatest("key", F.lit(1e-300))) * KEY_RANGES)
     drawn = drawn.withColumn("range", place)
     ranges = drawn.groupBy("source", "range").agg(F.sum("size").alias("size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), shares, total, most)
@@ -79,7 +80,7 @@ def mix_plan(drawn: DataFrame, shares: tuple[float, ...], total: float, most: fl
         inside.withColumn("at", F.col("before") + F.sum("size").over(order) - F.col("size") / 2)
         .groupBy("d.source", "d.range").agg(F.max(F.when(F.col("at") <= F.col("rest"), F.col("key"))).alias("key"))
         # No document of the range fits: everything below the range is taken.
-        .select("source", F.coalesce("key", -F.log(1 - F.col("range") / KEY_RANGES) - 1e-12).alias("last_key"))
+        .select("source", F.coalesce("key", F.pow(F.lit(2.0), F.col("range") / KEY_RANGES) * (1 - 1e-12)).alias("last_key"))
     )
     return plan.alias("p").join(cut.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left").select(
         "p.source", "source_size", "target", "epochs", F.coalesce("last_key", F.lit(-1.0)).alias("last_key"))
