@@ -131,6 +131,8 @@ def passages(text: str, repeats: np.ndarray, least: int) -> list[dict[str, int]]
 def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """``docs(doc_id, text, ...)`` packed as ``doc``, with ``spans``: the passages to remove.
 
+    Compared are runs of whole chunks with ``least_words`` words. A shared passage loses a few words to the chunks across its
+    ends, so nearly all are found from 15 words more on: with the default, 9 of 10 passages of 40 words and 99 of 100 of 50.
     A passage that several documents share stays in one of them. Rows that agree in
     ``doc_id`` and ``text`` count as one document. Null and empty texts have no passages.
     """
@@ -153,7 +155,7 @@ def without_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the passages of 25 words or more that another document keeps.
+    """All documents without the passages of about 40 words or more that another document keeps.
 
     Returns ``doc_id``, the remaining ``text``, ``n_removed`` code points and the removed ``spans``.
     """
