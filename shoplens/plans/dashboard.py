@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import cohorts, funnels, insights, journeys, metrics, recommend
+from shoplens.operators import audience, cohorts, funnels, insights, journeys, metrics, recommend
 from shoplens.plans.settings import EVENT_COUNT_SINCE, MOMENTUM_AS_OF, REPORT_AS_OF
 from shoplens.session import apply_defaults, materialize
 from shoplens.sources.tables import read_table
@@ -184,6 +184,16 @@ def top_products_by_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.top_products_by_revenue(events(spark, data_dir), REPORT_AS_OF)
 
 
+def active_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users for every day of the log."""
+    return audience.active_users(events(spark, data_dir))
+
+
+def landing_page_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How visits go on, by the page they begin on."""
+    return audience.landing_page_visits(events(spark, data_dir))
+
+
 def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohorts of users and how many of them return in each later week."""
     return cohorts.cohort_retention(events(spark, data_dir))
