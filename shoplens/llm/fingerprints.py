@@ -45,11 +45,12 @@ def _sums(hashes: Column) -> Column:
     def total(term) -> Column:
         return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda s, h: (s + term(h)).bitwiseAND(F.lit(LOW)))
 
-    counters = [
-        total(lambda h, side=side, k=k: F.shiftrightunsigned(h[side], k).bitwiseAND(F.lit(SPREAD)))
-        for side in "ab" for k in range(COUNTER_BITS)
-    ]
-    return F.array(F.size(hashes).cast("bigint"), total(lambda h: h["a"].bitwiseAND(F.lit(LOW))), *counters)
+    def counters(side: str) -> Column:
+        # One expression for all shifts keeps the plan, and the code that Spark compiles from it, small.
+        return F.transform(F.sequence(F.lit(0), F.lit(COUNTER_BITS - 1)), lambda k: total(
+            lambda h: F.call_function("shiftrightunsigned", h[side], k).bitwiseAND(F.lit(SPREAD))))
+
+    return F.concat(F.array(F.size(hashes).cast("bigint"), total(lambda h: h["a"].bitwiseAND(F.lit(LOW)))), counters("a"), counters("b"))
 
 
 def with_text(of: Column, added: Column, sign: int = 1) -> Column:
