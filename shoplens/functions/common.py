@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.numbering import number_rows
+
 UTC = dt.timezone.utc
 
 
@@ -71,13 +73,15 @@ def relative_change(cur: Column, prev: Column) -> Column:
     )
 
 
-def top_k(df: DataFrame, order: list[Column], limit: int, rank_col: str = "rank") -> DataFrame:
-    """Global top-k with a 1-based rank.
+def top_k(df: DataFrame, order: list[Column], limit: int | None, rank_col: str = "rank") -> DataFrame:
+    """Global top-k with a 1-based rank; all rows, numbered in many tasks, without a limit.
 
     ``orderBy().limit()`` plans as TakeOrderedAndProject: each partition keeps
     its own k best rows and only those reach the final merge, so the ranking
     window afterwards sees at most k rows.
     """
+    if limit is None:
+        return number_rows(df, order, rank_col).withColumn(rank_col, F.col(rank_col).cast("int"))
     limited = df.orderBy(*order).limit(limit)
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 

@@ -72,8 +72,6 @@ def adjacent_view_pairs(ev: DataFrame, as_of=None, days: float = 7, limit: int |
         F.count(F.lit(1)).alias("co_views")
     )
     order = [F.desc("co_views"), F.asc("product_a"), F.asc("product_b")]
-    if limit is None:
-        return counted.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return top_k(counted, order, limit).select("rank", "product_a", "product_b", "co_views")
 
 

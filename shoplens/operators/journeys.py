@@ -68,7 +68,7 @@ def top_journeys(journeys: DataFrame, limit: int | None = 20, by: str = "exact")
     groups on the steps without timestamps instead (see :func:`top_journey_shapes`).
     """
     if by == "shape":
-        return top_journey_shapes(journeys, limit if limit is not None else 2**31 - 1)
+        return top_journey_shapes(journeys, limit)
     grouped = journeys.groupBy("journey").agg(
         F.count(F.lit(1)).alias("frequency"), F.bool_or("converted").alias("converted")
     )
@@ -87,16 +87,10 @@ def top_journeys(journeys: DataFrame, limit: int | None = 20, by: str = "exact")
         F.col("journey")[0]["timestamp"].alias("_first"),
     )
     order = [F.desc("frequency"), F.desc("converted"), F.asc("path_summary"), F.asc("_first")]
-    if limit is None:
-        from pyspark.sql import Window
+    return top_k(shaped, order, limit).select("rank", "path", "path_summary", "frequency", "converted")
 
-        ranked = shaped.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    else:
-        ranked = top_k(shaped, order, limit)
-    return ranked.select("rank", "path", "path_summary", "frequency", "converted")
 
-
-def top_journey_shapes(journeys: DataFrame, limit: int = 20) -> DataFrame:
+def top_journey_shapes(journeys: DataFrame, limit: int | None = 20) -> DataFrame:
     """Like :func:`top_journeys` but grouping on (type, product, page) steps without timestamps."""
     shapes = journeys.select(
         F.transform(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.common import ts_lit
 from shoplens.functions.numbering import number_rows
-from shoplens.operators import carts, checkout_scores, outbox
+from shoplens.operators import baskets, carts, checkout_scores, outbox
 from shoplens.plans.settings import CART_SPLIT_TIME
 from shoplens.session import apply_defaults, materialize, new_work_dir
 from shoplens.sources.tables import read_table
@@ -68,3 +68,9 @@ def score_new_carts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checkout_scores.fit_checkout_model(starts, checkouts, CART_SPLIT_TIME).write().save(path)
     scores = checkout_scores.checkout_scores(starts.where(F.col("start") >= ts_lit(CART_SPLIT_TIME)), PipelineModel.load(path))
     return scores.join(checkouts, "cart_id", "left").select("cart_id", "score", F.col("checkout_time").isNotNull().alias("checked_out"))
+
+
+def cart_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to suggest for a cart, learned from all orders."""
+    tables = [_read(spark, data_dir, name) for name in ("server_actions", "products", "subcategories", "subcollections")]
+    return baskets.cart_suggestions(carts.checkout_orders(*tables, with_order_id=True))
