@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import audience, cohorts, funnels, insights, journeys, metrics, recommend
-from shoplens.plans.settings import EVENT_COUNT_SINCE, MOMENTUM_AS_OF, REPORT_AS_OF
-from shoplens.session import apply_defaults, materialize
+from shoplens.operators import audience, cohorts, forecasts, funnels, insights, journeys, metrics, recommend
+from shoplens.plans.settings import EVENT_COUNT_SINCE, FORECAST_DAYS, FORECAST_SPLIT_TIME, MOMENTUM_AS_OF, REPORT_AS_OF
+from shoplens.session import apply_defaults, materialize, new_work_dir
 from shoplens.sources.tables import read_table
 
 
@@ -194,6 +194,13 @@ def landing_page_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.landing_page_visits(events(spark, data_dir))
 
 
+def forecast_category_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what past sales say, forecast two weeks from the stored table, and set the real sales beside them."""
+    ev, path = events(spark, data_dir), f"{new_work_dir(spark, 'forecast')}/learned"
+    forecasts.learn_category_sales(ev, FORECAST_SPLIT_TIME).write.parquet(path)
+    return forecasts.with_actual_sales(forecasts.forecast_category_sales(spark.read.parquet(path), *FORECAST_DAYS), ev)
+
+
 def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohorts of users and how many of them return in each later week."""
     return cohorts.cohort_retention(events(spark, data_dir))

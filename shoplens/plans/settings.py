@@ -15,6 +15,9 @@ EVENTS_SINCE = "2026-04-24T00:00:00+00:00"
 RELAY_RUN_TIME = "2026-05-01T00:00:00+00:00"
 # Carts that start from here on are scored by what was learned before.
 CART_SPLIT_TIME = "2026-04-15T00:00:00+00:00"
+# Sales up to here are learned from; the two weeks that follow are forecast.
+FORECAST_SPLIT_TIME = "2026-04-17T00:00:00+00:00"
+FORECAST_DAYS = ("2026-04-17", "2026-04-30")
 # Prefixes of smoke-test identities (case-sensitive).
 TEST_PREFIXES = ("test-", "TEST-")
 # Seed of every seeded draw (image backfills, generated prices, sampling).
