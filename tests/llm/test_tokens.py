@@ -103,3 +103,17 @@ def test_links_are_counted_over_the_corpus(spark, library, tmp_path):
         assert row.n_best == sum(counts[link] == highest[link[1]] for link in links)
         text = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups[row.doc_id])
         assert row.groups_sha256 == (hashlib.sha256(text.encode()).hexdigest() if text else "")
+
+
+def test_tokens_are_found_and_summed_up_in_one_python_worker(spark, tmp_path, monkeypatch):
+    """Tokens that go back to Spark and on to a second worker take memory in all three processes."""
+    plans, write = [], token_alignment.stored
+
+    def watched(df, *args, **settings):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args, **settings)
+
+    monkeypatch.setattr(token_alignment, "stored", watched)
+    spark.createDataFrame([(1, "the cat")], "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert token_alignment.document_alignments(spark, str(tmp_path)).count() == 1
+    assert plans[0].partition("FileScan")[0].count("ArrowEvalPython") == 1
