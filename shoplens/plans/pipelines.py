server_events_to_outbox: parse the events once

Symptom: server_events_to_outbox spent 4269 task seconds a GB of input (0.02 GB), nearly all of it JVM CPU.
Evidence: two stages of 33 s and 31 s both parsed the request bodies and built the payloads: one only sampled the ranges for numbering, the other dealt the rows out.
Fix: the finished rows are kept on disk until they are numbered, so both passes read them instead of parsing again.
Effect: at 1 GB of input CPU 1235 -> 848 s, shuffle 0.71 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.95 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 5428 -> 3705 s, shuffle 4.31 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 5.73 GB, longest task 104 -> 120 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1266 -> 915 s, shuffle 0.71 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.95 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from shoplens import schemas
 from shoplens.functions.numbering import number_rows
@@ -141,12 +142,24 @@ def orders_to_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.OUTBOX).parquet(path)
 
 
+def queue_server_events(events: DataFrame, outbox_rows: DataFrame, path: str) -> DataFrame:
+    """Write events raised on the server to ``path`` as new outbox rows; returns them with ids and all their columns.
+
+    Numbering goes through its rows twice: to sample the ranges, then to deal them out. Parsing the events costs
+    far more than reading them, so the finished rows are kept on disk until they are numbered.
+    """
+    rows = outbox.server_events_to_outbox(events).persist(StorageLevel.DISK_ONLY)
+    try:
+        return append_to_outbox(rows, outbox_rows, path, ["batch_id", "position"])
+    finally:
+        rows.unpersist()
+
+
 def server_events_to_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue every submitted event as one raised on the server; returns the queued payloads' fields."""
     events = ingest.split_batches(_read(spark, data_dir, "track_batches")).where("accepted")
     path = f"{new_work_dir(spark, 'server-events')}/outbox"
-    queued = append_to_outbox(
-        outbox.server_events_to_outbox(events), _read(spark, data_dir, "outbox_events"), path, ["batch_id", "position"])
+    queued = queue_server_events(events, _read(spark, data_dir, "outbox_events"), path)
     return queued.select("batch_id", "position", "event_id", "created_at", "sent", *outbox.queued_fields())
 
 

@@ -181,6 +181,23 @@ def test_server_events_are_queued_with_their_properties_on_top(spark, tracked):
     assert [r.p_10 for r in rows[:4]] == ["", "Own", "P", None]
 
 
+def test_server_events_are_parsed_once(spark, tracked, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(event):
+        parsed.add(1)
+        return event
+
+    events = ingest.split_batches(tracked).where("accepted").withColumn("event", F.udf(counted)("event"))
+    older = spark.createDataFrame([(7, "e", None, "purchase", "{}", True, None)], schemas.OUTBOX)
+    queued = pipelines.queue_server_events(events, older, str(tmp_path / "outbox"))
+    assert [(r.id, r.batch_id, r.position) for r in sorted(queued.select("id", "batch_id", "position").collect())] == [
+        (8 + 4 * b + p, b + 1, p) for b in (0, 1) for p in range(4)]
+    written = spark.read.schema(schemas.OUTBOX).parquet(str(tmp_path / "outbox"))
+    assert sorted(written.collect()) == sorted(queued.select(*schemas.OUTBOX.names).collect())
+    assert parsed.value == 8
+
+
 def test_text_after_json_is_refused_and_repeated_names_are_read(spark):
     from shoplens.operators import carts
 
