@@ -75,6 +75,32 @@ def test_latest_before_equals_nested_loop(spark):
     assert {r.n: r.found and r.found.v for r in found.collect()} == expected
 
 
+def test_latest_before_on_repeated_rows_and_nulls(spark):
+    """Repeated rows stay; rows without a key or time are left out; marks without a time or with a null value count as such."""
+    day = lambda d, hour=0: dt.datetime(2026, 4, d, hour)
+    rows = [(1, "a", day(2, 5)), (1, "a", day(2, 5)), (2, None, day(2)), (3, "a", None), (4, "b", day(2)), (5, "c", day(3)), (6, "a", day(1))]
+    marks = [("a", day(2, 5), "y"), ("a", day(2, 5), "x"), ("a", day(2, 5), "x"), ("a", day(2, 6), "z"), (None, day(1), "n"), ("b", None, "t"),
+             ("c", day(1), "v"), ("c", day(1), None)]
+    found = latest_before(
+        spark.createDataFrame(rows, "n int, key string, t timestamp"), spark.createDataFrame(marks, "key string, t timestamp, v string"),
+        "key", "t", ["v"], 7).collect()
+    assert sorted((r.n, r.found and (r.found.v,)) for r in found) == [(1, ("x",)), (1, ("x",)), (4, None), (5, (None,)), (6, None)]
+
+
+def test_latest_before_reads_both_tables_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(key):
+        read.add(1)
+        return key
+
+    at = F.timestamp_seconds(F.col("id") * 40_000).alias("t")
+    table = lambda n: spark.range(n).select(F.udf(counted)((F.col("id") % 3).cast("string")).alias("key"), at, F.col("id").alias("v"))
+    found = latest_before(table(20), table(30), "key", "t", ["v"], 7)
+    assert all(r.found.v == r.v for r in found.collect()) and found.count() == 20
+    assert read.value == 50
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [
     (pipelines.stitch_purchase_sessions_job, attribution.STITCH_PURCHASE_SESSIONS_SQL),
