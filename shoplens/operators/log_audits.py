@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.outbox import effective_event_id, json_number, payload_text
@@ -14,16 +14,14 @@ REFERENCE_KEY = ("event_date", "event_type", "product_id")
 def compact_events(ev: DataFrame, keys=("event_id",)) -> DataFrame:
     """One row per key: the latest ``event_time``; ties go to the smallest remaining columns in table order.
 
-    Written as a grouped ``min`` over a struct whose first field is the negated
-    time, so the reduction is associative: each task pre-reduces its rows
-    before the shuffle and a hot key (such as '' ids) never gathers in one task.
+    Spark applies the limit of one row per key in each task before the shuffle too, so
+    a hot key (such as '' ids) never gathers in one task. A null time counts as the latest.
     Idempotent: compacting the output again changes nothing.
     """
-    keys = list(keys)
     rest = [c for c in EVENT_COLUMNS if c not in keys and c != "event_time"]
-    best = F.min(F.struct((-F.unix_micros("event_time")).alias("_neg_t"), *[F.col(c) for c in rest], "event_time"))
-    reduced = ev.groupBy(*keys).agg(best.alias("_best"))
-    return reduced.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in EVENT_COLUMNS])
+    best_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_first("event_time"), *rest)
+    ranked = ev.select(*EVENT_COLUMNS, F.row_number().over(best_first).alias("_rank"))
+    return ranked.where("_rank = 1").select(*EVENT_COLUMNS)
 
 
 def _starts_with_any(col: Column, prefixes) -> Column:

@@ -7,6 +7,7 @@ from shoplens.plans import pipelines
 from shoplens.plans.settings import RELAY_RUN_TIME
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_table
+from tests.events_fixture import event, events_df
 from tests.oracle import assert_same_rows, check, duck, spark_rows
 
 
@@ -57,6 +58,27 @@ def test_compaction_idempotent(spark, data_root):
     assert once.count() == ev.select("event_id").distinct().count()
 
 
+def test_compaction_keeps_one_row_of_repeats_and_nulls(spark):
+    """Of one id: the latest time, a missing one first; then the smallest columns, missing ones first. No id is an id too."""
+    first = event(0, "page_view", event_id="a")
+    changed = lambda row, **values: tuple(values.get(c, v) for c, v in zip(schemas.EVENT_COLUMNS, row, strict=True))
+    late = changed(event(9, "page_view", event_id="a"), price=2.0)
+    timeless = changed(event(5, "page_view", event_id="b"), event_time=None)
+    unpriced = changed(event(3, "purchase"), event_id=None, price=None)
+    rows = [first, first, late, changed(late, price=10.0), changed(late, user_id="u2", price=1.0), event(7, "page_view", event_id="b"), timeless,
+            changed(unpriced, price=-1.0), unpriced, changed(first, event_id="A"), changed(first, event_id="")]
+    found = log_audits.compact_events(events_df(spark, rows)).collect()
+    kept = events_df(spark, [late, timeless, unpriced, changed(first, event_id="A"), changed(first, event_id="")]).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, kept))
+
+
+def test_compaction_shuffles_one_row_per_key_and_task_with_each_column_once(spark, sf001):
+    plan = log_audits.compact_events(read_table(spark, sf001, "shop_events"))._jdf.queryExecution().executedPlan().toString()
+    above, shuffled = plan.split("Exchange hashpartitioning(event_id")
+    assert "row_number(), 1, Final" in above and "row_number(), 1, Partial" in shuffled
+    assert "struct(" not in shuffled
+
+
 def test_events_since_prunes_months(spark, sf001):
     df = pipelines.events_since_job(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
